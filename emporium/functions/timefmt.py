@@ -8,6 +8,6 @@ from pyspark.sql import functions as F
 
 def iso_timestamp(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` only when microseconds are non-zero."""
-    micros = F.unix_micros(ts.cast("timestamp")) % 1_000_000
     base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(micros == 0, base).otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    return F.when(F.date_format(ts, "SSSSSS") == "000000", base).otherwise(
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))

@@ -28,12 +28,12 @@ def _norm(value):
         return ("b", value)
     if isinstance(value, int):
         return ("d", decimal.Decimal(value).normalize())
-    if isinstance(value, (list, tuple)):
-        return ("l", tuple(_norm(v) for v in value))
-    if isinstance(value, dict):
-        return ("s", tuple(_norm(v) for v in value.values()))
     if hasattr(value, "asDict"):
         return ("s", tuple(_norm(v) for v in value))
+    if isinstance(value, dict):
+        return ("s", tuple(_norm(v) for v in value.values()))
+    if isinstance(value, (list, tuple)):
+        return ("l", tuple(_norm(v) for v in value))
     if isinstance(value, datetime.datetime):
         return ("t", value.replace(tzinfo=None))
     return ("o", value)
@@ -47,5 +47,7 @@ def assert_same_rows(spark_df, sql: str, data_dir: str):
     got = normalize(spark_df.collect())
     want = normalize(duck_rows(sql, data_dir))
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    missing = [r for r in want if r not in set(got)]
-    assert got == want, f"first differences: {missing[:5]}"
+    if got != want:
+        have = set(got)
+        missing = [r for r in want if r not in have]
+        raise AssertionError(f"first differences: {missing[:5]}")
