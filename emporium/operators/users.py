@@ -93,9 +93,14 @@ def users_with_role(users: DataFrame, user_roles: DataFrame, roles: DataFrame) -
 
 
 def classify_logins(requests: DataFrame, users: DataFrame, user_roles: DataFrame,
-                    roles: DataFrame) -> DataFrame:
-    """Accept or reject each login; accepted ones get user, role and a one-hour expiry."""
-    logins = dedupe_user_requests(requests).where(F.col("kind") == "login")
+                    roles: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accept or reject each login; accepted ones get user, role and a one-hour expiry.
+
+    ``deduplicate=False`` is for inputs already free of redelivered rows (a
+    stream de-duplicated within its watermark). ``keep`` names input columns
+    to carry through.
+    """
+    logins = (dedupe_user_requests(requests) if deduplicate else requests).where(F.col("kind") == "login")
     form_error = (F.when(_missing(F.col("email")), "Field email is missing.")
                   .when(_missing(F.col("credential_digest")), "Field password is missing.")
                   .when(~F.coalesce(is_valid_email(F.col("email")), F.lit(False)), "Invalid email."))
@@ -111,7 +116,7 @@ def classify_logins(requests: DataFrame, users: DataFrame, user_roles: DataFrame
     return classified.select(
         "seq", "error", F.when(ok, F.col("user_id")).alias("user_id"), F.when(ok, F.col("role")).alias("role"),
         F.when(ok, F.col("received_at") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("expires_at"),
-        "received_at", "email")
+        "received_at", "email", *keep)
 
 
 def delete_users(requests: DataFrame, users: DataFrame) -> DataFrame:
