@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,6 +147,7 @@ class CatalogImport:
     new_links: DataFrame     # product_id, category
     new_categories: DataFrame  # category (first spelling of a key not known before)
     quarantine: DataFrame    # file, error
+    cached: list             # intermediate frames to unpersist once the outputs are written
 
 
 def import_catalog(lines: DataFrame, products: DataFrame, links: DataFrame,
@@ -156,7 +158,7 @@ def import_catalog(lines: DataFrame, products: DataFrame, links: DataFrame,
     current maximum product id.
     """
     parsed = parse_catalog_lines(lines)
-    checked = validate_lines(parsed, products)
+    checked = validate_lines(parsed, products).persist(StorageLevel.MEMORY_AND_DISK)
     own = first_error_per_file(checked)
     clean_files = own.where(F.col("error").isNull()).select("file")
     membership = (checked.join(clean_files, "file")
@@ -170,6 +172,7 @@ def import_catalog(lines: DataFrame, products: DataFrame, links: DataFrame,
     clash = F.col("stored") | F.coalesce(F.col("owner_file") < F.col("file"), F.lit(False))
     final_lines = with_owner.withColumn(
         "error", line_error(F.col("n_fields"), F.col("price"), F.col("name"), clash, F.col("line_no")))
+    final_lines = final_lines.persist(StorageLevel.MEMORY_AND_DISK)
     errors = first_error_per_file(final_lines)
     accepted_lines = final_lines.join(accepted, "file")
     counts = accepted_lines.groupBy("file").agg(F.count_distinct("name_key").alias("new_products"))
@@ -197,7 +200,8 @@ def import_catalog(lines: DataFrame, products: DataFrame, links: DataFrame,
              .groupBy("category_key")
              .agg(F.min_by("category", F.struct("file", "line_no", "pos")).alias("category")))
     quarantine = verdicts.where(F.col("error").isNotNull()).select("file", "error")
-    return CatalogImport(verdicts, new_products, new_links, fresh.select("category"), quarantine)
+    return CatalogImport(verdicts, new_products, new_links, fresh.select("category"), quarantine,
+                         [checked, final_lines])
 
 
 # ---------------------------------------------------------------- catalog views

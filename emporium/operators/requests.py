@@ -14,6 +14,7 @@ positive integer, product known), then the address.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,11 +144,13 @@ def place_orders(requests: DataFrame, products: DataFrame, orders: DataFrame,
 
     Accepted requests get consecutive order ids after the current maximum, in
     ``seq`` order. Returns ``outcomes`` (seq, error, order_id, price),
-    ``new_orders``, ``new_lines`` and ``quarantine``.
+    ``new_orders``, ``new_lines`` and ``quarantine``, and under ``cached`` the
+    intermediate frames kept for their several uses, to be unpersisted by the
+    caller once the outputs are written.
     """
     fields = request_fields(dedupe_requests(requests))
-    items = request_items(fields, products)
-    verdicts = request_verdicts(fields, items)
+    items = request_items(fields, products).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = request_verdicts(fields, items).persist(StorageLevel.MEMORY_AND_DISK)
     if first_order_id is None:
         first_order_id = (orders.agg(F.max("order_id")).first()[0] or 0) + 1
     accepted = with_row_numbers(verdicts.where(F.col("error").isNull()).select("seq"),
@@ -169,4 +172,5 @@ def place_orders(requests: DataFrame, products: DataFrame, orders: DataFrame,
     return {"outcomes": outcomes,
             "new_orders": new_orders,
             "new_lines": new_lines.select("line_id", "order_id", "product_id", "quantity"),
-            "quarantine": quarantine}
+            "quarantine": quarantine,
+            "cached": [items, verdicts]}
