@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from emporium.functions.identifiers import (ZERO_ADDRESS, canonical_account, is_valid_address,
                                             normalize_address, parse_order_id)
 from emporium.functions.money import WEI_TYPE, floor_div5
+from emporium.functions.timefmt import hours_between
 
 CREATED, PENDING, COMPLETE = "CREATED", "PENDING", "COMPLETE"
 
@@ -278,7 +279,6 @@ def courier_earnings(final: DataFrame) -> DataFrame:
 def delivery_lead_times(stones: DataFrame, orders: DataFrame) -> DataFrame:
     closed = stones.where(F.col("confirm_seq").isNotNull())
     joined = closed.join(orders.select("order_id", "created_at"), "order_id")
-    seconds = (F.unix_micros(F.col("confirmed_at").cast("timestamp"))
-               - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = hours_between(F.col("created_at"), F.col("confirmed_at"))
     return joined.select("order_id", "created_at", "paid_at", "picked_at", "confirmed_at",
-                         seconds.cast("double").alias("hours_to_confirm"))
+                         hours.alias("hours_to_confirm"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.email import is_valid_email
 from emporium.functions.text import text_key
+from emporium.functions.timefmt import hour_start
 from emporium.operators.numbering import with_row_numbers
 
 REGISTRATION_ROLES = {"register_customer": "customer", "register_courier": "courier"}
@@ -155,7 +156,7 @@ def role_access(order_requests: DataFrame, order_actions: DataFrame) -> DataFram
 def hourly_failures(classified: DataFrame) -> DataFrame:
     """Failed logins per lower-cased email and clock hour."""
     failed = classified.where(F.col("error").isNotNull())
-    hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("hour")
+    hour = hour_start(F.col("received_at")).alias("hour")
     return failed.groupBy(hour, text_key("email").alias("email_key")).agg(
         F.count(F.lit(1)).alias("failures"))
 

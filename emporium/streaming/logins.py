@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.text import text_key
+from emporium.functions.timefmt import as_utc_instant, hour_start
 from emporium.operators import users as user_ops
 from emporium.streaming.epochs import read_epochs, write_epoch
 
@@ -23,15 +24,17 @@ _COUNTS = "hour timestamp_ntz, email_key string, failures bigint"
 def failure_counts(requests: DataFrame, users: DataFrame, user_roles: DataFrame, roles: DataFrame,
                    lateness: str = "1 hour") -> DataFrame:
     logins = (requests.where(F.col("kind") == "login")
-              .withColumn("event_time", F.col("received_at").cast("timestamp"))
+              .withColumn("event_time", as_utc_instant(F.col("received_at")))
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["seq"]))
     classified = user_ops.classify_logins(logins, users, user_roles, roles, deduplicate=False,
                                          keep=("event_time",))
     failed = classified.where(F.col("error").isNotNull())
-    counts = failed.groupBy(F.window("event_time", "1 hour"), text_key("email").alias("email_key")).agg(
-        F.count(F.lit(1)).alias("failures"))
-    return counts.select(F.col("window.start").cast("timestamp_ntz").alias("hour"), "email_key", "failures")
+    # the hourly window over the UTC instant and the zone-less hour are one-to-one;
+    # the window lets the watermark close hours and drop their state
+    counts = failed.groupBy(F.window("event_time", "1 hour"), hour_start(F.col("received_at")).alias("hour"),
+                            text_key("email").alias("email_key")).agg(F.count(F.lit(1)).alias("failures"))
+    return counts.select("hour", "email_key", "failures")
 
 
 class FailureCountSink:
@@ -50,7 +53,11 @@ def start_login_alerts(requests: DataFrame, users: DataFrame, user_roles: DataFr
     return writer.start()
 
 
-def alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest failure count of every (hour, email) written so far."""
     counts = read_epochs(spark, output_dir, "counts", _COUNTS)
-    latest = counts.groupBy("hour", "email_key").agg(F.max_by("failures", "epoch").alias("failures"))
-    return latest.where(F.col("failures") >= ALERT_THRESHOLD)
+    return counts.groupBy("hour", "email_key").agg(F.max_by("failures", "epoch").alias("failures"))
+
+
+def alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    return latest_counts(spark, output_dir).where(F.col("failures") >= ALERT_THRESHOLD)

@@ -109,6 +109,8 @@ def simulate(data_dir):
             if err is None:
                 s["closed"] = True
                 s["status"] = "COMPLETE"
+        if err is None:
+            s.setdefault("times", {})[a["action"]] = a["sent_at"]
         verdicts[seq] = (oid, err, dict(s))
     return state, verdicts, unique
 
@@ -192,3 +194,18 @@ def test_stateless_views_match_sql(spark, small_dir, odd_dir, name):
     job = getattr(plans, name.lower())
     for folder in (small_dir, odd_dir):
         assert_same_rows(job(spark, folder), getattr(plans, name + "_SQL"), folder)
+
+
+def test_lead_times_match_simulation(spark, case):
+    folder, (state, _, _) = case
+    created = {r["order_id"]: r["created_at"] for r in pq.read_table(f"{folder}/shop_orders.parquet").to_pylist()}
+    rows = plans.delivery_lead_times(spark, folder).collect()
+    got = {r.order_id: (r.paid_at, r.picked_at, r.confirmed_at) for r in rows}
+    hours = {r.order_id: r.hours_to_confirm for r in rows}
+    want = {}
+    for k, s in state.items():
+        if s["closed"]:
+            times = s["times"]
+            want[k] = (times.get("pay"), times["pick_up"], times["confirm"])
+            assert abs(hours[k] - (times["confirm"] - created[k]).total_seconds() / 3600) < 1e-9
+    assert got == want
