@@ -11,6 +11,7 @@ by an earlier accepted file.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,6 +25,8 @@ from emporium.operators.numbering import with_row_numbers
 
 UNDECIDED, ACCEPTED, REJECTED = "undecided", "accepted", "rejected"
 
+_log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- parsing
 
@@ -134,6 +137,7 @@ def settle_contested_files(membership: DataFrame, max_rounds: int | None = None)
                  .when(F.col("leads"), F.lit(ACCEPTED))
                  .otherwise(F.lit(UNDECIDED)))
         status = status.join(verdict, "file", "left").select("file", state.alias("state")).checkpoint()
+    _log.info("settled contested catalog files in %d rounds", rounds)
     uncontested = membership.select("file").distinct().join(status, "file", "left_anti")
     return (uncontested.select("file", F.lit(True).alias("accepted"))
             .unionByName(status.select("file", (F.col("state") == ACCEPTED).alias("accepted"))))
