@@ -129,3 +129,155 @@ SELECT seq, action, order_id,
        END AS field_error
 FROM resolved
 """
+
+# Milestones of every order (first accepted pay, pick-up and confirm), from which
+# every state and verdict below follows.
+_MILESTONES_CTE = """
+WITH opened AS (
+  SELECT order_id, price, created_at, customer_email,
+         CASE WHEN lower(buyer_address) LIKE '0x%' THEN lower(buyer_address)
+              ELSE '0x' || lower(buyer_address) END AS buyer,
+         CAST(floor(price) AS DECIMAL(30,0)) AS due
+  FROM shop_orders
+), acts AS (
+  SELECT DISTINCT seq, sent_at, action, order_id_raw, address, credential_state, balance,
+         CASE WHEN TRY_CAST(NULLIF(regexp_extract(order_id_raw, '^\\s*\\+?([0-9]+)\\s*$', 1), '') AS BIGINT) > 0
+              THEN TRY_CAST(NULLIF(regexp_extract(order_id_raw, '^\\s*\\+?([0-9]+)\\s*$', 1), '') AS BIGINT)
+         END AS parsed
+  FROM order_actions
+), usable AS (
+  SELECT a.*, o.order_id, o.price, o.buyer, o.due FROM acts a JOIN opened o ON o.order_id = a.parsed
+), pays AS (
+  SELECT order_id, MIN(seq) AS pay_seq, arg_min(sent_at, seq) AS paid_at FROM usable
+  WHERE action = 'pay' AND credential_state = 'OK' AND balance >= price AND lower(address) = buyer AND due <> 0
+  GROUP BY order_id
+), pickups AS (
+  SELECT u.order_id, MIN(u.seq) AS pickup_seq, arg_min('0x' || lower(right(u.address, 40)), u.seq) AS courier,
+         arg_min(u.sent_at, u.seq) AS picked_at
+  FROM usable u LEFT JOIN pays p ON p.order_id = u.order_id
+  WHERE u.action = 'pick_up' AND regexp_full_match(u.address, '(0x)?[0-9a-fA-F]{40}')
+    AND (u.due = 0 OR u.seq > p.pay_seq)
+  GROUP BY u.order_id
+), confirms AS (
+  SELECT u.order_id, MIN(u.seq) AS confirm_seq, arg_min(u.sent_at, u.seq) AS confirmed_at
+  FROM usable u JOIN pickups k ON k.order_id = u.order_id
+  WHERE u.action = 'confirm' AND u.credential_state = 'OK' AND lower(u.address) = u.buyer
+    AND u.seq > k.pickup_seq AND k.courier <> '0x' || repeat('0', 40)
+  GROUP BY u.order_id
+), stones AS (
+  SELECT o.*, p.pay_seq, p.paid_at, k.pickup_seq, k.courier, k.picked_at, c.confirm_seq, c.confirmed_at
+  FROM opened o LEFT JOIN pays p ON p.order_id = o.order_id LEFT JOIN pickups k ON k.order_id = o.order_id
+  LEFT JOIN confirms c ON c.order_id = o.order_id
+), final AS (
+  SELECT order_id,
+         CASE WHEN confirm_seq IS NOT NULL THEN 'COMPLETE' WHEN pickup_seq IS NOT NULL THEN 'PENDING'
+              ELSE 'CREATED' END AS status,
+         due, CAST(CASE WHEN due = 0 OR pay_seq IS NOT NULL THEN due ELSE 0 END AS DECIMAL(30,0)) AS paid,
+         COALESCE(courier, '0x' || repeat('0', 40)) AS courier, confirm_seq IS NOT NULL AS closed
+  FROM stones
+), steps AS (
+  SELECT a.seq, a.action, a.order_id_raw, a.address, a.credential_state, a.balance, s.*,
+         CASE WHEN a.credential_state IS NULL OR a.credential_state = 'NO_KEYS' THEN 'Missing keys.'
+              WHEN a.credential_state = 'NO_PASSPHRASE' THEN 'Missing passphrase.'
+              WHEN a.credential_state = 'BAD_JSON' THEN 'Invalid customer account.'
+              WHEN a.credential_state <> 'OK' THEN 'Invalid credentials.' END AS key_error,
+         COALESCE(s.confirm_seq < a.seq, false) AS closed_before,
+         s.due = 0 OR COALESCE(s.pay_seq < a.seq, false) AS paid_before,
+         s.due = 0 OR COALESCE(s.pay_seq <= a.seq, false) AS paid_after,
+         CASE WHEN s.confirm_seq < a.seq THEN 'COMPLETE' WHEN s.pickup_seq < a.seq THEN 'PENDING'
+              ELSE 'CREATED' END AS status_before,
+         CASE WHEN s.confirm_seq <= a.seq THEN 'COMPLETE' WHEN s.pickup_seq <= a.seq THEN 'PENDING'
+              ELSE 'CREATED' END AS status_after,
+         COALESCE(lower(a.address) = s.buyer, false) AS same_buyer,
+         CASE WHEN a.order_id_raw IS NULL THEN 'Missing order id.'
+              WHEN s.order_id IS NULL THEN 'Invalid order id.' END AS id_error
+  FROM acts a LEFT JOIN stones s ON s.order_id = a.parsed
+)
+"""
+
+ESCROW_FINAL_STATE_SQL = _MILESTONES_CTE + "SELECT * FROM final"
+
+PAYMENT_OUTCOMES_SQL = _MILESTONES_CTE + """
+SELECT seq, order_id,
+       COALESCE(id_error, key_error, CASE
+         WHEN balance IS NULL OR balance < price THEN 'Insufficient funds.'
+         WHEN closed_before THEN 'The contract has been closed.'
+         WHEN NOT same_buyer THEN 'Invalid customer account.'
+         WHEN paid_before THEN 'Transfer already complete.' END) AS error,
+       CASE WHEN order_id IS NOT NULL THEN CAST(CASE WHEN paid_after THEN due ELSE 0 END AS DECIMAL(30,0)) END
+         AS paid_after
+FROM steps WHERE action = 'pay'
+"""
+
+PICKUP_OUTCOMES_SQL = _MILESTONES_CTE + """
+SELECT seq, order_id, error,
+       CASE WHEN error IS NULL THEN '0x' || lower(right(address, 40)) END AS courier,
+       CASE WHEN order_id IS NOT NULL THEN status_after END AS status_after
+FROM (
+  SELECT *, COALESCE(id_error, CASE
+           WHEN status_before <> 'CREATED' THEN 'Invalid order id.'
+           WHEN address IS NULL OR address = '' THEN 'Missing address.'
+           WHEN NOT regexp_full_match(address, '(0x)?[0-9a-fA-F]{40}') THEN 'Invalid address.'
+           WHEN NOT paid_before THEN 'Transfer not complete.'
+           WHEN closed_before THEN 'The contract has been closed.' END) AS error
+  FROM steps WHERE action = 'pick_up'
+)
+"""
+
+DELIVERY_OUTCOMES_SQL = _MILESTONES_CTE + """
+SELECT seq, order_id,
+       COALESCE(id_error, CASE WHEN status_before <> 'PENDING' THEN 'Invalid order id.' END, key_error, CASE
+         WHEN NOT paid_before THEN 'Transfer not complete.'
+         WHEN closed_before THEN 'The contract has been closed.'
+         WHEN NOT same_buyer THEN 'Invalid customer account.'
+         WHEN COALESCE(CASE WHEN pickup_seq < seq THEN courier END, '0x' || repeat('0', 40))
+              = '0x' || repeat('0', 40) THEN 'Delivery not complete.' END) AS error,
+       CASE WHEN order_id IS NOT NULL THEN status_after END AS status_after
+FROM steps WHERE action = 'confirm'
+"""
+
+SETTLEMENT_PAYOUTS_SQL = _MILESTONES_CTE + """
+SELECT order_id, courier, paid,
+       CAST(CAST(paid AS HUGEINT) * 4 // 5 AS DECIMAL(30,0)) AS owner_share,
+       CAST(CAST(paid AS HUGEINT) // 5 AS DECIMAL(30,0)) AS courier_share,
+       CAST(CAST(paid AS HUGEINT) - CAST(paid AS HUGEINT) * 4 // 5 - CAST(paid AS HUGEINT) // 5 AS DECIMAL(30,0))
+         AS residual
+FROM final WHERE closed
+"""
+
+ORDER_STATUS_UPDATES_SQL = _MILESTONES_CTE + """
+SELECT o.order_id, o.price, CASE WHEN f.status = 'CREATED' THEN o.status ELSE f.status END AS status,
+       o.created_at, o.customer_email, o.buyer_address
+FROM shop_orders o JOIN final f ON f.order_id = o.order_id
+"""
+
+ORDER_STATUS_DRIFT_SQL = _MILESTONES_CTE + """
+SELECT o.order_id, o.status AS stored_status, f.status AS derived_status
+FROM shop_orders o JOIN final f ON f.order_id = o.order_id WHERE o.status IS DISTINCT FROM f.status
+"""
+
+COURIER_EARNINGS_SQL = _MILESTONES_CTE + """
+SELECT courier, COUNT(*) AS deliveries, CAST(SUM(CAST(paid AS HUGEINT) // 5) AS DECIMAL(38,0)) AS earned
+FROM final WHERE closed GROUP BY courier
+"""
+
+DELIVERY_LEAD_TIMES_SQL = _MILESTONES_CTE + """
+SELECT order_id, created_at, paid_at, picked_at, confirmed_at,
+       (epoch_us(confirmed_at) - epoch_us(created_at)) / 3600000000.0 AS hours_to_confirm
+FROM stones WHERE confirm_seq IS NOT NULL
+"""
+
+DELIVERY_QUEUE_SQL = _MILESTONES_CTE + """
+SELECT f.order_id AS id, o.customer_email AS email
+FROM final f JOIN shop_orders o ON o.order_id = f.order_id WHERE f.status = 'CREATED'
+"""
+
+LIVE_PRODUCT_STATISTICS_SQL = _MILESTONES_CTE + """
+SELECT p.name,
+       CAST(SUM(CASE WHEN f.status = 'COMPLETE' THEN l.quantity ELSE 0 END) AS BIGINT) AS sold,
+       CAST(SUM(CASE WHEN f.status = 'COMPLETE' THEN 0 ELSE l.quantity END) AS BIGINT) AS waiting
+FROM order_lines l JOIN final f ON f.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+GROUP BY p.product_id, p.name
+"""
+
+REQUEST_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM order_actions"

@@ -96,3 +96,75 @@ SELECT m.seq, CASE WHEN m.seq = f.first_seq THEN NULL ELSE 'Unknown user.' END A
        CASE WHEN m.seq = f.first_seq THEN m.user_id END AS user_id
 FROM m LEFT JOIN f ON f.user_id = m.user_id
 """
+
+# The email rule in RE2 syntax (matches the same strings; RE2 never backtracks).
+_EMAIL_RE2 = r"[A-Za-z0-9]+([./:;<=>?@\[\\\]^_][A-Za-z0-9]+)*@[A-Za-z0-9-]+(\.[A-Za-z|]{2,})+"
+
+EMAIL_VALIDITY_SQL = f"""
+SELECT DISTINCT email, regexp_full_match(email, '{_EMAIL_RE2}') AS valid
+FROM user_requests WHERE email IS NOT NULL
+"""
+
+_REGISTRATIONS_CTE = f"""
+WITH regs AS (
+  SELECT DISTINCT seq, kind, forename, surname, email, password_length FROM user_requests
+  WHERE kind IN ('register_customer', 'register_courier')
+), checked AS (
+  SELECT *, CASE
+    WHEN forename IS NULL OR forename = '' THEN 'Field forename is missing.'
+    WHEN surname IS NULL OR surname = '' THEN 'Field surname is missing.'
+    WHEN email IS NULL OR email = '' THEN 'Field email is missing.'
+    WHEN password_length IS NULL OR password_length = 0 THEN 'Field password is missing.'
+    WHEN NOT regexp_full_match(email, '{_EMAIL_RE2}') THEN 'Invalid email.'
+    WHEN password_length < 8 THEN 'Invalid password.' END AS error
+  FROM regs
+)
+"""
+
+REGISTRATION_ERRORS_SQL = _REGISTRATIONS_CTE + "SELECT seq, error FROM checked"
+
+REGISTER_USERS_SQL = _REGISTRATIONS_CTE + """
+, ranked AS (
+  SELECT c.*, ROW_NUMBER() OVER (PARTITION BY lower(c.email) ORDER BY c.seq) AS nth,
+         EXISTS (SELECT 1 FROM users u WHERE lower(u.email) = lower(c.email)) AS stored
+  FROM checked c WHERE c.error IS NULL
+), accepted AS (
+  SELECT seq, kind, (SELECT MAX(user_id) FROM users) + ROW_NUMBER() OVER (ORDER BY seq) AS user_id
+  FROM ranked WHERE nth = 1 AND NOT stored
+)
+SELECT c.seq, COALESCE(c.error, CASE WHEN a.seq IS NULL THEN 'Email already exists.' END) AS error,
+       a.user_id, CASE WHEN a.seq IS NULL THEN NULL WHEN c.kind = 'register_customer' THEN 'customer'
+                       ELSE 'courier' END AS role
+FROM checked c LEFT JOIN accepted a ON a.seq = c.seq
+"""
+
+_LOGINS_CTE = f"""
+WITH logins AS (
+  SELECT DISTINCT seq, received_at, email, credential_digest FROM user_requests WHERE kind = 'login'
+), roles_of AS (
+  SELECT ur.user_id, arg_min(r.role, r.role_id) AS role
+  FROM user_roles ur JOIN roles r ON r.role_id = ur.role_id GROUP BY ur.user_id
+), classified AS (
+  SELECT l.*, u.user_id AS matched,
+         CASE WHEN l.email IS NULL OR l.email = '' THEN 'Field email is missing.'
+              WHEN l.credential_digest IS NULL OR l.credential_digest = '' THEN 'Field password is missing.'
+              WHEN NOT regexp_full_match(l.email, '{_EMAIL_RE2}') THEN 'Invalid email.'
+              WHEN u.user_id IS NULL THEN 'Invalid credentials.' END AS error
+  FROM logins l LEFT JOIN users u
+    ON lower(u.email) = lower(l.email) AND u.credential_digest = l.credential_digest
+)
+"""
+
+CLASSIFY_LOGINS_SQL = _LOGINS_CTE + """
+SELECT c.seq, c.error, CASE WHEN c.error IS NULL THEN c.matched END AS user_id,
+       CASE WHEN c.error IS NULL THEN r.role END AS role,
+       CASE WHEN c.error IS NULL THEN c.received_at + INTERVAL 1 HOUR END AS expires_at
+FROM classified c LEFT JOIN roles_of r ON r.user_id = c.matched
+"""
+
+HOURLY_LOGIN_FAILURES_SQL = _LOGINS_CTE + """
+SELECT date_trunc('hour', received_at) AS hour, lower(email) AS email_key, COUNT(*) AS failures
+FROM classified WHERE error IS NOT NULL GROUP BY 1, 2
+"""
+
+LOGIN_FAILURE_ALERTS_SQL = f"SELECT * FROM ({HOURLY_LOGIN_FAILURES_SQL}) WHERE failures >= 5"

@@ -209,3 +209,19 @@ def test_lead_times_match_simulation(spark, case):
             want[k] = (times.get("pay"), times["pick_up"], times["confirm"])
             assert abs(hours[k] - (times["confirm"] - created[k]).total_seconds() / 3600) < 1e-9
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["ESCROW_FINAL_STATE", "PAYMENT_OUTCOMES", "PICKUP_OUTCOMES", "DELIVERY_OUTCOMES",
+                                  "SETTLEMENT_PAYOUTS", "ORDER_STATUS_DRIFT", "COURIER_EARNINGS",
+                                  "DELIVERY_LEAD_TIMES"])
+def test_escrow_jobs_match_sql(spark, small_dir, odd_dir, name):
+    job = getattr(plans, name.lower())
+    for folder in (small_dir, odd_dir):
+        assert_same_rows(job(spark, folder), getattr(plans, name + "_SQL"), folder)
+
+
+def test_written_escrow_tables_match_sql(spark, small_dir, tmp_path):
+    assert_same_rows(plans.order_status_updates(spark, small_dir, str(tmp_path / "u")),
+                     plans.ORDER_STATUS_UPDATES_SQL, small_dir)
+    assert_same_rows(plans.request_log_dedup(spark, small_dir, str(tmp_path / "d")),
+                     plans.REQUEST_LOG_DEDUP_SQL, small_dir)

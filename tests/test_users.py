@@ -170,3 +170,17 @@ def test_views_match_sql(spark, small_dir, odd_dir, name, tmp_path):
     for d in (small_dir, odd_dir):
         df = job(spark, d, str(tmp_path / os.path.basename(d))) if name == "DELETE_USERS" else job(spark, d)
         assert_same_rows(df, getattr(plans, name + "_SQL"), d)
+
+
+@pytest.mark.parametrize("name", ["EMAIL_VALIDITY", "REGISTRATION_ERRORS", "CLASSIFY_LOGINS",
+                                  "HOURLY_LOGIN_FAILURES"])
+def test_user_jobs_match_sql(spark, small_dir, odd_dir, name):
+    job = getattr(plans, name.lower())
+    for d in (small_dir, odd_dir):
+        assert_same_rows(job(spark, d), getattr(plans, name + "_SQL"), d)
+
+
+def test_register_users_matches_sql(spark, small_dir, odd_dir, tmp_path):
+    for d in (small_dir, odd_dir):
+        assert_same_rows(plans.register_users(spark, d, str(tmp_path / os.path.basename(d))),
+                         plans.REGISTER_USERS_SQL, d)
