@@ -56,3 +56,13 @@ def like_contains_pattern(term: str) -> str:
     literal character, so it is escaped for ``LIKE``.
     """
     return "%" + term.lower().replace("\\", "\\\\") + "%"
+
+
+# Prefix the chain node puts before a contract's revert message.
+REVERT_PREFIX = "execution reverted: VM Exception while processing transaction: revert "
+
+
+def revert_reason(message: Column) -> Column:
+    """A logged contract error without the node's fixed prefix (unchanged when absent)."""
+    return F.when(message.startswith(REVERT_PREFIX),
+                  F.substring(message, len(REVERT_PREFIX) + 1, 1 << 30)).otherwise(message)
