@@ -8,6 +8,9 @@ answers. An action at or below the last applied seq of its order is a
 redelivery and changes nothing. Actions whose order id is unusable never
 reach the state and get their message directly.
 
+An order's actions of one micro-batch reach the state function together; the
+trigger size (``maxFilesPerTrigger`` on the source) bounds how many that can be.
+
 Each micro-batch writes, under its epoch: the verdict of every applied
 action, the latest state of every touched order, the product units moved to
 "sold" by accepted confirmations and the orders that left the delivery queue
