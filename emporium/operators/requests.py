@@ -39,24 +39,28 @@ def request_fields(requests: DataFrame) -> DataFrame:
     ``address`` is the JSON string value, ``''`` when the key is absent and
     null when it has another type or the body is not a JSON object.
     """
+    # each variant and its type is computed once, in its own projection
     body = requests.withColumn("_v", _body())
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    address_v = F.try_variant_get("_v", "$.address", "variant")
-    requests_v = F.try_variant_get("_v", "$.requests", "variant")
-    has_requests = is_object & F.coalesce(F.schema_of_variant(requests_v).startswith("ARRAY"), F.lit(False))
+    body = body.select("*", F.schema_of_variant("_v").alias("_type"),
+                       F.try_variant_get("_v", "$.address", "variant").alias("_address"),
+                       F.try_variant_get("_v", "$.requests", "variant").alias("_requests"))
+    body = body.select("*", F.schema_of_variant("_address").alias("_address_type"),
+                       F.schema_of_variant("_requests").alias("_requests_type"))
+    is_object = F.coalesce(F.col("_type").startswith("OBJECT"), F.lit(False))
+    has_requests = is_object & F.coalesce(F.col("_requests_type").startswith("ARRAY"), F.lit(False))
     address = (F.when(~is_object, F.lit(None).cast("string"))
-               .when(address_v.isNull(), F.lit(""))
-               .when(F.schema_of_variant(address_v) == "STRING", F.try_variant_get("_v", "$.address", "string")))
-    items = F.when(has_requests, F.try_variant_get("_v", "$.requests", "array<variant>"))
-    return body.select(
+               .when(F.col("_address").isNull(), F.lit(""))
+               .when(F.col("_address_type") == "STRING", F.try_variant_get("_address", "$", "string")))
+    items = F.when(has_requests, F.try_variant_get("_requests", "$", "array<variant>"))
+    fields = body.select(
         "*", is_object.alias("parsed"), address.alias("address"), has_requests.alias("has_requests"),
-        F.when(has_requests, F.size(items)).cast("int").alias("item_count"),
-        items.alias("_items")).drop("_v")
+        items.alias("_items"))
+    return (fields.withColumn("item_count", F.when(F.col("has_requests"), F.size("_items")).cast("int"))
+            .drop("_v", "_type", "_address", "_requests", "_address_type", "_requests_type"))
 
 
-def _positive_integer(value: Column, raw_text: Column) -> Column:
-    """True when a variant holds a JSON integer above 0."""
-    vtype = F.schema_of_variant(value)
+def _positive_integer(vtype: Column, value: Column, raw_text: Column) -> Column:
+    """True when a variant of type ``vtype`` holds a JSON integer above 0."""
     integral = (vtype.isin(*_INTEGER_TYPES)
                 | (vtype.rlike(r"^DECIMAL\(\d+,0\)$") & F.coalesce(raw_text.rlike(r"^[0-9]+$"), F.lit(False))))
     positive = F.try_variant_get(value, "$", "decimal(38,0)") > 0
@@ -69,19 +73,25 @@ def request_items(fields: DataFrame, products: DataFrame) -> DataFrame:
     Columns: seq, pos, product_id, quantity, error, valid, price (catalog).
     """
     exploded = fields.select("seq", "body", F.posexplode("_items").alias("pos", "_item"))
-    id_v = F.try_variant_get("_item", "$.id", "variant")
-    qty_v = F.try_variant_get("_item", "$.quantity", "variant")
+    exploded = exploded.select("seq", "body", F.col("pos").cast("int").alias("pos"),
+                               F.try_variant_get("_item", "$.id", "variant").alias("_id_v"),
+                               F.try_variant_get("_item", "$.quantity", "variant").alias("_qty_v"))
+    typed = exploded.select("*", F.schema_of_variant("_id_v").alias("_id_t"),
+                            F.schema_of_variant("_qty_v").alias("_qty_t"))
     path = F.concat(F.lit("$.requests["), F.col("pos").cast("string"), F.lit("]."))
-    id_raw = F.call_function("get_json_object", F.col("body"), F.concat(path, F.lit("id")))
-    qty_raw = F.call_function("get_json_object", F.col("body"), F.concat(path, F.lit("quantity")))
-    checked = exploded.select(
-        "seq", F.col("pos").cast("int").alias("pos"),
-        id_v.isNull().alias("_no_id"), qty_v.isNull().alias("_no_qty"),
-        _positive_integer(id_v, F.when(F.schema_of_variant(id_v).startswith("DECIMAL"), id_raw)).alias("_id_ok"),
-        _positive_integer(qty_v, F.when(F.schema_of_variant(qty_v).startswith("DECIMAL"), qty_raw))
-        .alias("_qty_ok"),
-        F.try_variant_get(id_v, "$", "bigint").alias("_id"),
-        F.try_variant_get(qty_v, "$", "bigint").alias("_qty"))
+
+    def raw_number(key: str, vtype: str) -> Column:
+        # only decimals need the number's text: 1.0 and a 21-digit integer share a type
+        text = F.call_function("get_json_object", F.col("body"), F.concat(path, F.lit(key)))
+        return F.when(F.col(vtype).startswith("DECIMAL"), text)
+
+    checked = typed.select(
+        "seq", "pos",
+        F.col("_id_v").isNull().alias("_no_id"), F.col("_qty_v").isNull().alias("_no_qty"),
+        _positive_integer(F.col("_id_t"), F.col("_id_v"), raw_number("id", "_id_t")).alias("_id_ok"),
+        _positive_integer(F.col("_qty_t"), F.col("_qty_v"), raw_number("quantity", "_qty_t")).alias("_qty_ok"),
+        F.try_variant_get("_id_v", "$", "bigint").alias("_id"),
+        F.try_variant_get("_qty_v", "$", "bigint").alias("_qty"))
     checked = checked.select(
         "seq", "pos", "_no_id", "_no_qty", "_id_ok", "_qty_ok",
         F.when(F.col("_id_ok"), F.col("_id")).alias("product_id"),
