@@ -19,12 +19,17 @@ def enrich_lines(lines: DataFrame, products: DataFrame, links: DataFrame) -> Dat
         F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("categories"))
 
 
+def customer_orders(orders: DataFrame, email: str) -> DataFrame:
+    """One customer's orders, matching the email ignoring case."""
+    return orders.where(text_key("customer_email") == email.lower())
+
+
 def order_history(orders: DataFrame, lines: DataFrame, products: DataFrame, links: DataFrame,
                   email: str | None = None) -> DataFrame:
     """Every order with its products (sorted by name), stored price, status and
     ISO creation time; ``email`` keeps one customer's orders, ignoring case."""
     if email is not None:
-        orders = orders.where(text_key("customer_email") == email.lower())
+        orders = customer_orders(orders, email)
     enriched = enrich_lines(lines, products, links)
     item = F.struct("name", "categories", "price", "quantity")
     nested = enriched.groupBy("order_id").agg(F.array_sort(F.collect_list(item)).alias("_items"))
