@@ -46,6 +46,10 @@ def _key_error(cs):
 def simulate(data_dir):
     orders = pq.read_table(f"{data_dir}/shop_orders.parquet").to_pylist()
     actions = pq.read_table(f"{data_dir}/order_actions.parquet").to_pylist()
+    return simulate_rows(orders, actions)
+
+
+def simulate_rows(orders, actions):
     unique = {a["seq"]: a for a in actions}
     state = {}
     for o in orders:
