@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import users as ops
 from emporium.session import work_folder
-from emporium.sources.snapshots import write_snapshot
+from emporium.sources.snapshots import write_added, write_snapshot
 from emporium.sources.tables import read_table
 
 
 def register_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Register valid customers and couriers and publish new account snapshots."""
+    """Register valid customers and couriers; the new users and their role
+    links are written as ``users_added`` and ``user_roles_added`` snapshots."""
     users = read_table(spark, data_dir, "users")
-    user_roles = read_table(spark, data_dir, "user_roles")
     result = ops.register_users(read_table(spark, data_dir, "user_requests"), users)
     root = output_dir or work_folder(spark, "register_users")
     outcomes = spark.read.parquet(write_snapshot(result["outcomes"], root, "registration_outcomes"))
     new_users = result["new_users"]
-    write_snapshot(users.unionByName(new_users.drop("role")), root, "users")
-    links = ops.role_links(new_users, read_table(spark, data_dir, "roles"))
-    write_snapshot(user_roles.unionByName(links), root, "user_roles")
+    write_added(new_users.drop("role"), root, "users")
+    write_added(ops.role_links(new_users, read_table(spark, data_dir, "roles")), root, "user_roles")
     write_snapshot(result["quarantine"], root, "registration_quarantine")
     return outcomes
 

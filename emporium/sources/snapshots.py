@@ -5,6 +5,11 @@ Tables are never changed in place. Each write goes to a fresh folder
 only after every task has committed, so readers take the newest folder that
 has it and a reader never sees a half-written table. Older snapshots stay
 until an operator removes them.
+
+Jobs that only add rows (new products, orders, lines, users) write just the
+added rows as table ``<name>_added``; the table after the job is the table it
+read plus those rows (:func:`with_added_rows`), so a write costs the new rows,
+not the whole table.
 """
 
 from __future__ import annotations
@@ -73,3 +78,20 @@ def envelope_document(values: DataFrame, key: str, order_col: str, value_col: st
     doc = F.to_json(F.struct(F.transform(ordered, lambda e: e["v"]).alias(key)),
                     {"ignoreNullFields": "false"})
     return values.agg(doc.alias("json"))
+
+
+def added_table(name: str) -> str:
+    return f"{name}_added"
+
+
+def write_added(df: DataFrame, root: str, name: str) -> str:
+    """Write rows appended to table ``name`` as a new snapshot of ``<name>_added``."""
+    return write_snapshot(df, root, added_table(name))
+
+
+def with_added_rows(spark: SparkSession, table: DataFrame, root: str, name: str) -> DataFrame:
+    """``table`` plus the rows of the newest complete ``<name>_added`` snapshot under ``root``."""
+    folder = latest_snapshot(spark, root, added_table(name))
+    if folder is None:
+        return table
+    return table.unionByName(spark.read.schema(table.schema).parquet(folder))

@@ -100,7 +100,9 @@ def test_import_matches_file_by_file_loop(spark, folder, tmp_path):
     want = py_import(folder)
     got = {r.file: (r.error, r.new_products) for r in plans.catalog_import(spark, folder, str(tmp_path)).collect()}
     assert got == want
-    products = spark.read.parquet(str(next((tmp_path / "products").iterdir())))
+    from emporium.sources.snapshots import with_added_rows
+    from emporium.sources.tables import read_table
+    products = with_added_rows(spark, read_table(spark, folder, "products"), str(tmp_path), "products")
     stored = pq.read_table(f"{folder}/products.parquet")
     added = products.count() - stored.num_rows
     assert added == sum(n for _, n in want.values())

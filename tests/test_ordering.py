@@ -66,7 +66,9 @@ def test_history_filter_by_email_ignores_case(spark, small_dir):
 def test_place_orders_writes_snapshots(spark, small_dir, tmp_path):
     outcomes = plans.place_orders(spark, small_dir, str(tmp_path))
     accepted = outcomes.where("error is null").count()
-    orders = spark.read.parquet(str(next((tmp_path / "shop_orders").iterdir())))
+    from emporium.sources.snapshots import with_added_rows
+    from emporium.sources.tables import read_table
+    orders = with_added_rows(spark, read_table(spark, small_dir, "shop_orders"), str(tmp_path), "shop_orders")
     stored = spark.read.parquet(f"{small_dir}/shop_orders.parquet").count()
     assert orders.count() == stored + accepted
     new = orders.where("order_id > (select max(order_id) from parquet.`%s/shop_orders.parquet`)" % small_dir)

@@ -116,9 +116,9 @@ def test_registrations_match_sequential_processing(spark, folder, tmp_path):
     stateless = {r.seq: r.error for r in plans.registration_errors(spark, folder).collect()}
     assert stateless == {r["seq"]: py_registration_error(r) for r in unique_requests(folder)
                          if r["kind"] in ("register_customer", "register_courier")}
-    links = spark.read.parquet(str(next((tmp_path / "user_roles").iterdir())))
+    links = spark.read.parquet(str(next((tmp_path / "user_roles_added").iterdir())))
     added = sum(1 for v in want.values() if v[0] is None)
-    assert links.count() == len(load(folder, "user_roles")) + added
+    assert links.count() == added
 
 
 def _role_of(folder):
