@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Whole-value email rule: a local part of ASCII letter/digit runs joined by
 # single characters from . / : ; < = > ? @ [ \ ] ^ _ , then @, a label of
