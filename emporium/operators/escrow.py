@@ -282,3 +282,21 @@ def delivery_lead_times(stones: DataFrame, orders: DataFrame) -> DataFrame:
     hours = hours_between(F.col("created_at"), F.col("confirmed_at"))
     return joined.select("order_id", "created_at", "paid_at", "picked_at", "confirmed_at",
                          hours.alias("hours_to_confirm"))
+
+
+def monthly_funnel(stones: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per calendar month of order creation: orders, and how many the log saw
+    paid (or owing nothing), picked up and delivered."""
+    joined = stones.join(orders.select("order_id", "created_at"), "order_id")
+    month = F.trunc(F.to_date("created_at"), "month").alias("month")
+    return joined.groupBy(month).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if((F.col("due") == 0) | F.col("pay_seq").isNotNull()).alias("paid"),
+        F.count_if(F.col("pickup_seq").isNotNull()).alias("picked_up"),
+        F.count_if(F.col("confirm_seq").isNotNull()).alias("delivered"))
+
+
+def rejection_counts(outcomes: DataFrame) -> DataFrame:
+    """Rejected actions per action kind and message."""
+    return (outcomes.where(F.col("error").isNotNull())
+            .groupBy("action", "error").agg(F.count(F.lit(1)).alias("actions")))

@@ -281,3 +281,33 @@ GROUP BY p.product_id, p.name
 """
 
 REQUEST_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM order_actions"
+
+
+def escrow_monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per creation month and how far the escrow log took them."""
+    actions, orders = _inputs(spark, data_dir)
+    return ops.monthly_funnel(ops.milestones(actions, orders), orders)
+
+
+def action_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of escrow action is rejected, per message."""
+    actions, orders = _inputs(spark, data_dir)
+    return ops.rejection_counts(ops.action_outcomes(actions, orders))
+
+
+ESCROW_MONTHLY_FUNNEL_SQL = _MILESTONES_CTE + """
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE due = 0 OR pay_seq IS NOT NULL) AS paid,
+       COUNT(*) FILTER (WHERE pickup_seq IS NOT NULL) AS picked_up,
+       COUNT(*) FILTER (WHERE confirm_seq IS NOT NULL) AS delivered
+FROM stones GROUP BY 1
+"""
+
+ACTION_REJECTION_COUNTS_SQL = f"""
+WITH errors AS (
+  SELECT 'pay' AS action, error FROM ({PAYMENT_OUTCOMES_SQL})
+  UNION ALL SELECT 'pick_up', error FROM ({PICKUP_OUTCOMES_SQL})
+  UNION ALL SELECT 'confirm', error FROM ({DELIVERY_OUTCOMES_SQL})
+)
+SELECT action, error, COUNT(*) AS actions FROM errors WHERE error IS NOT NULL GROUP BY action, error
+"""

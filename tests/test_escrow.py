@@ -217,7 +217,7 @@ def test_lead_times_match_simulation(spark, case):
 
 @pytest.mark.parametrize("name", ["ESCROW_FINAL_STATE", "PAYMENT_OUTCOMES", "PICKUP_OUTCOMES", "DELIVERY_OUTCOMES",
                                   "SETTLEMENT_PAYOUTS", "ORDER_STATUS_DRIFT", "COURIER_EARNINGS",
-                                  "DELIVERY_LEAD_TIMES"])
+                                  "DELIVERY_LEAD_TIMES", "ESCROW_MONTHLY_FUNNEL", "ACTION_REJECTION_COUNTS"])
 def test_escrow_jobs_match_sql(spark, small_dir, odd_dir, name):
     job = getattr(plans, name.lower())
     for folder in (small_dir, odd_dir):
@@ -229,3 +229,26 @@ def test_written_escrow_tables_match_sql(spark, small_dir, tmp_path):
                      plans.ORDER_STATUS_UPDATES_SQL, small_dir)
     assert_same_rows(plans.request_log_dedup(spark, small_dir, str(tmp_path / "d")),
                      plans.REQUEST_LOG_DEDUP_SQL, small_dir)
+
+
+def test_funnel_and_rejections_match_simulation(spark, case):
+    folder, (state, verdicts, unique) = case
+    created = {r["order_id"]: r["created_at"] for r in pq.read_table(f"{folder}/shop_orders.parquet").to_pylist()}
+    funnel = {}
+    for k, s in state.items():
+        month = created[k].date().replace(day=1)
+        row = funnel.setdefault(month, [0, 0, 0, 0])
+        row[0] += 1
+        row[1] += s["paid"] == s["due"]
+        row[2] += s["status"] in ("PENDING", "COMPLETE")
+        row[3] += s["closed"]
+    got = {r.month: [r.orders, r.paid, r.picked_up, r.delivered]
+           for r in plans.escrow_monthly_funnel(spark, folder).collect()}
+    assert got == funnel
+    counts = {}
+    for q, (_, err, _) in verdicts.items():
+        if err is not None:
+            key = (unique[q]["action"], err)
+            counts[key] = counts.get(key, 0) + 1
+    got_counts = {(r.action, r.error): r.actions for r in plans.action_rejection_counts(spark, folder).collect()}
+    assert got_counts == counts
