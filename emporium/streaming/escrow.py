@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState
 from emporium.functions.identifiers import ZERO_ADDRESS, parse_order_id
 from emporium.operators.escrow import (COMPLETE, CREATED, INVALID_ORDER_ID, MISSING_ORDER_ID, PENDING,
                                        opening_state)
-from emporium.streaming.epochs import read_epochs, write_epoch
+from emporium.streaming.epochs import read_epochs, use_rocksdb_state, write_epoch
 
 OUTCOME_SCHEMA = ("seq long, order_id long, action string, error string, status string, "
                   "paid decimal(30,0), courier string, closed boolean, due decimal(30,0)")
@@ -188,6 +188,7 @@ def start_escrow_stream(spark: SparkSession, actions: DataFrame, orders: DataFra
                         checkpoint_dir: str, lines: DataFrame | None = None,
                         products: DataFrame | None = None, available_now: bool = True):
     """Start the escrow query; returns the running ``StreamingQuery``."""
+    use_rocksdb_state(spark)
     writer = (escrow_outcome_stream(actions, orders).writeStream
               .foreachBatch(EscrowSink(output_dir, lines, orders, products))
               .option("checkpointLocation", checkpoint_dir))
