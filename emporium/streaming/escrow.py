@@ -105,28 +105,47 @@ def apply_action(s: dict, row) -> str | None:
     return error
 
 
+class _Action:
+    """One action row, read from the group's column arrays."""
+    __slots__ = ("action", "address", "credential_state", "balance", "price", "buyer")
+
+
 def _transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.drop_duplicates("seq").sort_values("seq")
-    due = rows["due"].iloc[0]
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    columns = {name: rows[name].to_numpy() for name in
+               ("seq", "action", "address", "credential_state", "balance", "price", "buyer", "due")}
+    due = columns["due"][0]
     if state.exists:
         status, paid, courier, closed, last_seq = state.get
         s = {"status": status, "paid": paid, "courier": courier, "closed": closed}
     else:
         s = {"status": CREATED, "paid": due == 0, "courier": ZERO_ADDRESS, "closed": False}
         last_seq = -1
-    out = []
-    for row in rows.itertuples(index=False):
-        if row.seq <= last_seq:
+    out = {"seq": [], "action": [], "error": [], "status": [], "paid": [], "courier": [], "closed": []}
+    row = _Action()
+    for i in columns["seq"].argsort(kind="stable"):
+        seq = int(columns["seq"][i])
+        if seq <= last_seq:
             continue
+        row.action = columns["action"][i]
+        row.address = columns["address"][i]
+        row.credential_state = columns["credential_state"][i]
+        row.balance = columns["balance"][i]
+        row.price = columns["price"][i]
+        row.buyer = columns["buyer"][i]
         error = apply_action(s, row)
-        last_seq = row.seq
-        out.append((row.seq, key[0], row.action, error, s["status"], due if s["paid"] else Decimal(0),
-                    s["courier"], s["closed"], due))
+        last_seq = seq
+        for name, value in (("seq", seq), ("action", row.action), ("error", error), ("status", s["status"]),
+                            ("paid", due if s["paid"] else Decimal(0)), ("courier", s["courier"]),
+                            ("closed", s["closed"])):
+            out[name].append(value)
     state.update((s["status"], s["paid"], s["courier"], s["closed"], last_seq))
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "order_id", "action", "error", "status", "paid",
-                                         "courier", "closed", "due"])
+    if out["seq"]:
+        n = len(out["seq"])
+        yield pd.DataFrame({"seq": out["seq"], "order_id": [key[0]] * n, "action": out["action"],
+                            "error": out["error"], "status": out["status"], "paid": out["paid"],
+                            "courier": out["courier"], "closed": out["closed"], "due": [due] * n})
 
 
 def escrow_outcome_stream(actions: DataFrame, orders: DataFrame) -> DataFrame:
