@@ -5,7 +5,7 @@ logs (catalog uploads, order requests, escrow actions, user-service calls and
 the exported payment ledger) into DataFrames: statistics for the owner,
 validated imports and orders, the escrow state of every order, and account
 processing. Every operator takes and returns DataFrames; nothing is collected
-to the driver except scalars such as a current maximum id.
+to the Spark driver except scalars such as a current maximum id.
 
 Sub-packages:
 

@@ -20,6 +20,7 @@ def test_matches_sql(spark, small_dir, odd_dir, name):
 def test_item_checks_on_made_up_bodies(spark):
     from emporium.operators import requests as ops
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # made-up request bodies, some deliberately malformed
     bodies = [
         (1, '{"requests":[{"id":1,"quantity":2},{"id":1,"quantity":3}],"address":"0x' + "a" * 40 + '"}'),
         (2, '{"requests":[{"id":1,"quantity":1.0}],"address":"0x' + "a" * 40 + '"}'),

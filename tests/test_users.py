@@ -77,6 +77,7 @@ def unique_requests(folder):
 def test_email_rule_cases(spark):
     from pyspark.sql import functions as F
     from emporium.functions.email import is_valid_email
+    # made-up addresses
     cases = {"a.b_c@shop.example": True, "a@b@shop.example": True, "a@shop.c|m": True,
              "a-b@x.example": False, "a+b@x.example": False, "a..b@x.example": False,
              "a@shop.c": False, "a@mail.s3.example": False, "1" * 250: False,
