@@ -102,18 +102,27 @@ def first_error_per_file(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- import
 
+def _blocked_by_accepted(contested: DataFrame, status: DataFrame) -> DataFrame:
+    """(file, blocked): whether an earlier accepted file shares one of its keys."""
+    accepted = contested.join(status.where(F.col("state") == ACCEPTED).select("file"), "file")
+    first = accepted.groupBy("name_key").agg(F.min("file").alias("first_accepted"))
+    return contested.join(first, "name_key").groupBy("file").agg(
+        F.bool_or(F.col("first_accepted") < F.col("file")).alias("blocked"))
+
+
 def settle_contested_files(membership: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Decide which files are accepted when processed in path order.
 
     ``membership`` holds distinct ``(name_key, file)`` of files that pass every
     check on their own. A file is accepted when no earlier accepted file
     shares a name key with it. Files sharing no key with any other file are
-    accepted at once; the rest are settled in rounds: per key, find the
-    earliest file not yet rejected and the earliest accepted one; a file that
-    is the earliest live file for all its keys is accepted, and a file with an
-    earlier accepted rival is rejected. The earliest undecided file is always
-    decided, so the loop ends; real uploads need a few rounds. Each round only
-    touches the contested keys and is checkpointed. Returns (file, accepted).
+    accepted at once; the rest are settled in rounds. In each round a file
+    that is the earliest not-yet-rejected file for every one of its keys is
+    accepted, and then every undecided file sharing a key with an earlier
+    accepted file is rejected. The earliest undecided file is always decided,
+    so the loop ends; real uploads need a round or two. Each round only
+    touches the contested keys (never pairs of files) and is checkpointed.
+    Returns (file, accepted).
     """
     key_files = membership.groupBy("name_key").agg(F.count(F.lit(1)).alias("_files"))
     contested_keys = key_files.where(F.col("_files") >= 2).select("name_key")
@@ -126,17 +135,16 @@ def settle_contested_files(membership: DataFrame, max_rounds: int | None = None)
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError("catalog files did not settle")
         live = contested.join(status.where(F.col("state") != REJECTED), "file")
-        per_key = live.groupBy("name_key").agg(
-            F.min("file").alias("first_live"),
-            F.min(F.when(F.col("state") == ACCEPTED, F.col("file"))).alias("first_accepted"))
-        verdict = contested.join(per_key, "name_key").groupBy("file").agg(
-            F.bool_and(F.col("first_live") == F.col("file")).alias("leads"),
-            F.bool_or(F.coalesce(F.col("first_accepted") < F.col("file"), F.lit(False))).alias("blocked"))
-        state = (F.when(F.col("state") != UNDECIDED, F.col("state"))
-                 .when(F.col("blocked"), F.lit(REJECTED))
-                 .when(F.col("leads"), F.lit(ACCEPTED))
-                 .otherwise(F.lit(UNDECIDED)))
-        status = status.join(verdict, "file", "left").select("file", state.alias("state")).checkpoint()
+        first_live = live.groupBy("name_key").agg(F.min("file").alias("first_live"))
+        leads = contested.join(first_live, "name_key").groupBy("file").agg(
+            F.bool_and(F.col("first_live") == F.col("file")).alias("leads"))
+        accepted_now = (status.join(leads, "file", "left")
+                        .select("file", F.when((F.col("state") == UNDECIDED) & F.col("leads"), F.lit(ACCEPTED))
+                                .otherwise(F.col("state")).alias("state")))
+        blocked = _blocked_by_accepted(contested, accepted_now)
+        state = F.when((F.col("state") == UNDECIDED) & F.coalesce(F.col("blocked"), F.lit(False)),
+                       F.lit(REJECTED)).otherwise(F.col("state"))
+        status = accepted_now.join(blocked, "file", "left").select("file", state.alias("state")).checkpoint()
     _log.info("settled contested catalog files in %d rounds", rounds)
     uncontested = membership.select("file").distinct().join(status, "file", "left_anti")
     return (uncontested.select("file", F.lit(True).alias("accepted"))
