@@ -161,3 +161,28 @@ def test_search_terms_use_wildcards_and_ignore_case(spark):
     assert {r.category for r in search_categories(products, links, "t_a", "").collect()} == {"Drinks", "Kitchen"}
     assert {r.product_id for r in search_products(products, links, "0%\\").collect()} == {3}
     assert {r.product_id for r in search_products(products, links).collect()} == {1, 2, 3}
+
+
+def test_import_writes_links_per_token_and_first_spelled_categories(spark, folder, tmp_path):
+    from emporium.sources.snapshots import latest_snapshot
+    verdicts = {r.file: r.error for r in plans.catalog_import(spark, folder, str(tmp_path)).collect()}
+    lines = py_lines(folder)
+    known = {r["category"].lower() for r in pq.read_table(f"{folder}/product_categories.parquet").to_pylist()}
+    want_links, fresh = [], {}
+    for f in sorted(f for f, e in verdicts.items() if e is None):
+        seen = set()
+        for line_no in sorted(n for (g, n) in lines if g == f):
+            _, cats, name, _ = lines[(f, line_no)]
+            if name.lower() in seen:
+                continue
+            seen.add(name.lower())
+            for token in cats.split("|"):
+                want_links.append((name, token))
+                if token.lower() not in known:
+                    fresh.setdefault(token.lower(), token)
+    products = spark.read.parquet(latest_snapshot(spark, str(tmp_path), "products_added"))
+    links = spark.read.parquet(latest_snapshot(spark, str(tmp_path), "product_categories_added"))
+    got_links = sorted((r.name, r.category) for r in links.join(products, "product_id").collect())
+    assert got_links == sorted(want_links)
+    categories = spark.read.parquet(latest_snapshot(spark, str(tmp_path), "categories_added"))
+    assert sorted(r.category for r in categories.collect()) == sorted(fresh.values())
