@@ -37,3 +37,18 @@ def test_statistics_read_only_needed_columns(spark, small_dir):
 def test_statistics_aggregate_before_the_shuffle(spark, small_dir):
     text = plan_text(statistics.product_statistics(spark, small_dir))
     assert "partial_sum" in text
+
+
+@pytest.mark.parametrize("job", [escrow.escrow_final_state, escrow.payment_outcomes, escrow.delivery_lead_times],
+                         ids=["final_state", "payment_outcomes", "lead_times"])
+def test_escrow_never_gathers_an_order_log(spark, small_dir, job):
+    text = plan_text(job(spark, small_dir))
+    assert "Window" not in text and "collect_list" not in text
+    assert "partial_min" in text
+
+
+def test_category_ranking_has_no_global_window_over_rows(spark, small_dir):
+    text = plan_text(statistics.category_statistics(spark, small_dir))
+    # the only window runs over per-partition counts, which are partitioned by nothing but tiny
+    assert text.count("Window [") <= 1
+    assert "RangePartitioning" in text or "Scan ExistingRDD" in text
