@@ -10,6 +10,9 @@ reach the state and get their message directly.
 
 An order's actions of one micro-batch reach the state function together; the
 trigger size (``maxFilesPerTrigger`` on the source) bounds how many that can be.
+Product totals for the live statistics are computed once per output folder;
+each micro-batch then only looks up the lines of the orders it closed, a scan
+that prunes best when ``order_lines`` is stored sorted by ``order_id``.
 
 Each micro-batch writes, under its epoch: the verdict of every applied
 action, the latest state of every touched order, the product units moved to
@@ -31,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState
 from emporium.functions.identifiers import ZERO_ADDRESS, parse_order_id
 from emporium.operators.escrow import (COMPLETE, CREATED, INVALID_ORDER_ID, MISSING_ORDER_ID, PENDING,
                                        opening_state)
-from emporium.streaming.epochs import read_epochs, use_rocksdb_state, write_epoch
+from emporium.streaming.epochs import path_exists, read_epochs, use_rocksdb_state, write_epoch
 
 OUTCOME_SCHEMA = ("seq long, order_id long, action string, error string, status string, "
                   "paid decimal(30,0), courier string, closed boolean, due decimal(30,0)")
@@ -192,13 +195,16 @@ class EscrowSink:
         write_epoch(accepted.where(F.col("action") == "pick_up").select("order_id"),
                     self.output_dir, "picked", epoch_id)
         if self.lines is not None:
+            # at most one accepted confirm per order and action row, so the ids of
+            # one micro-batch are bounded by the trigger size and broadcast safely
             closed = accepted.where(F.col("action") == "confirm").select("order_id")
-            moved = (self.lines.join(closed, "order_id").groupBy("product_id")
+            moved = (self.lines.join(F.broadcast(closed), "order_id").groupBy("product_id")
                      .agg(F.sum("quantity").cast("bigint").alias("units")))
             write_epoch(moved, self.output_dir, "sold_units", epoch_id)
             if self.orders is not None and self.products is not None:
-                stats = live_statistics(batch.sparkSession, self.output_dir, self.lines, self.orders,
-                                        self.products, through=epoch_id)
+                spark = batch.sparkSession
+                totals = ensure_product_totals(spark, self.output_dir, self.lines, self.orders, self.products)
+                stats = live_statistics(spark, self.output_dir, totals, through=epoch_id)
                 write_epoch(stats, self.output_dir, "statistics", epoch_id)
         batch.unpersist()
 
@@ -240,16 +246,30 @@ def delivery_queue(spark: SparkSession, output_dir: str, orders: DataFrame) -> D
             .select(F.col("order_id").alias("id"), F.col("customer_email").alias("email")))
 
 
-def live_statistics(spark: SparkSession, output_dir: str, lines: DataFrame, orders: DataFrame,
-                    products: DataFrame, through: int | None = None) -> DataFrame:
-    """Product statistics by live status: all units wait until a confirm moves
-    them to sold. ``through`` limits the confirmations to epochs up to it."""
+def product_totals(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: its name and all units on lines whose order and product exist."""
     ordered = (lines.join(orders.select("order_id"), "order_id")
                .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("total")))
+    return ordered.join(products.select("product_id", "name"), "product_id")
+
+
+def ensure_product_totals(spark: SparkSession, output_dir: str, lines: DataFrame, orders: DataFrame,
+                          products: DataFrame) -> DataFrame:
+    """The product totals, computed from the static tables once per output folder."""
+    path = f"{output_dir}/product_totals"
+    if not path_exists(spark, path):
+        product_totals(lines, orders, products).write.mode("overwrite").parquet(path)
+    return spark.read.schema("product_id long, total long, name string").parquet(path)
+
+
+def live_statistics(spark: SparkSession, output_dir: str, totals: DataFrame,
+                    through: int | None = None) -> DataFrame:
+    """Product statistics by live status: all units wait until a confirm moves
+    them to sold. ``through`` limits the confirmations to epochs up to it."""
     deltas = read_epochs(spark, output_dir, "sold_units", "product_id long, units bigint",
                          before=None if through is None else through + 1)
     moved = deltas.groupBy("product_id").agg(F.sum("units").cast("bigint").alias("sold"))
-    joined = ordered.join(moved, "product_id", "left").join(products.select("product_id", "name"), "product_id")
+    joined = totals.join(moved, "product_id", "left")
     sold = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
     return joined.select("name", sold.alias("sold"), (F.col("total") - sold).cast("bigint").alias("waiting"))
 
