@@ -1,14 +1,17 @@
 """The escrow kept current from a stream of pay, pick-up and confirm actions.
 
-Actions are joined to the static orders table, grouped by order and applied
-in ``seq`` order by ``applyInPandasWithState``; the per-order state (status,
-whether paid, courier, closed, last applied seq) lives in the query's
-checkpointed state store and never expires, since a closed order still
-answers. An action at or below the last applied seq of its order is a
-redelivery and changes nothing. Actions whose order id is unusable never
-reach the state and get their message directly.
-
-An order's actions of one micro-batch reach the state function together; the
+Actions are grouped by order and applied in ``seq`` order by a stateful
+processor (``transformWithStateInPandas``). Every order's opening escrow
+(price, buyer, due amount) is loaded once into the state store as the query's
+initial state, so micro-batches carry only actions and never join the orders
+table. The per-order state (status, whether paid, courier, closed, last
+applied seq) lives in the checkpointed RocksDB state store and never expires,
+since a closed order still answers. An action at or below the last applied
+seq of its order is a redelivery and changes nothing. Actions whose order id
+is unusable never reach the state and get their message directly; ids naming
+no order find no state and are rejected the same way.
+
+An order's actions of one micro-batch reach the processor together; the
 trigger size (``maxFilesPerTrigger`` on the source) bounds how many that can be.
 Product totals for the live statistics are computed once per output folder;
 each micro-batch then only looks up the lines of the orders it closed, a scan
@@ -29,7 +32,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from emporium.functions.identifiers import ZERO_ADDRESS, parse_order_id
 from emporium.operators.escrow import (COMPLETE, CREATED, INVALID_ORDER_ID, MISSING_ORDER_ID, PENDING,
@@ -38,7 +41,8 @@ from emporium.streaming.epochs import path_exists, read_epochs, use_rocksdb_stat
 
 OUTCOME_SCHEMA = ("seq long, order_id long, action string, error string, status string, "
                   "paid decimal(30,0), courier string, closed boolean, due decimal(30,0)")
-STATE_SCHEMA = "status string, paid boolean, courier string, closed boolean, last_seq long"
+STATE_SCHEMA = ("status string, paid boolean, courier string, closed boolean, last_seq long, "
+                "price decimal(18,4), buyer string, due decimal(30,0)")
 _HEX = set("0123456789abcdefABCDEF")
 
 
@@ -113,56 +117,74 @@ class _Action:
     __slots__ = ("action", "address", "credential_state", "balance", "price", "buyer")
 
 
-def _transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    columns = {name: rows[name].to_numpy() for name in
-               ("seq", "action", "address", "credential_state", "balance", "price", "buyer", "due")}
-    due = columns["due"][0]
-    if state.exists:
-        status, paid, courier, closed, last_seq = state.get
+_OUTCOME_COLUMNS = ["seq", "order_id", "action", "error", "status", "paid", "courier", "closed", "due"]
+
+
+class EscrowProcessor(StatefulProcessor):
+    """Per-order escrow state, seeded with every order's opening escrow.
+
+    The seed arrives once, as the query's initial state, so micro-batches
+    carry only actions. An action naming an order without state names no
+    order and is rejected with the id message.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.escrow = handle.getValueState("escrow", STATE_SCHEMA)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        opened = initialState.iloc[0]
+        self.escrow.update((CREATED, bool(opened["due"] == 0), ZERO_ADDRESS, False, -1,
+                            opened["price"], opened["buyer"], opened["due"]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        frames = list(rows)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if not self.escrow.exists():
+            unknown = batch.drop_duplicates("seq")
+            yield pd.DataFrame({"seq": unknown["seq"], "order_id": None, "action": unknown["action"],
+                                "error": INVALID_ORDER_ID, "status": None, "paid": None, "courier": None,
+                                "closed": None, "due": None})[_OUTCOME_COLUMNS]
+            return
+        status, paid, courier, closed, last_seq, price, buyer, due = self.escrow.get()
         s = {"status": status, "paid": paid, "courier": courier, "closed": closed}
-    else:
-        s = {"status": CREATED, "paid": due == 0, "courier": ZERO_ADDRESS, "closed": False}
-        last_seq = -1
-    out = {"seq": [], "action": [], "error": [], "status": [], "paid": [], "courier": [], "closed": []}
-    row = _Action()
-    for i in columns["seq"].argsort(kind="stable"):
-        seq = int(columns["seq"][i])
-        if seq <= last_seq:
-            continue
-        row.action = columns["action"][i]
-        row.address = columns["address"][i]
-        row.credential_state = columns["credential_state"][i]
-        row.balance = columns["balance"][i]
-        row.price = columns["price"][i]
-        row.buyer = columns["buyer"][i]
-        error = apply_action(s, row)
-        last_seq = seq
-        for name, value in (("seq", seq), ("action", row.action), ("error", error), ("status", s["status"]),
-                            ("paid", due if s["paid"] else Decimal(0)), ("courier", s["courier"]),
-                            ("closed", s["closed"])):
-            out[name].append(value)
-    state.update((s["status"], s["paid"], s["courier"], s["closed"], last_seq))
-    if out["seq"]:
-        n = len(out["seq"])
-        yield pd.DataFrame({"seq": out["seq"], "order_id": [key[0]] * n, "action": out["action"],
-                            "error": out["error"], "status": out["status"], "paid": out["paid"],
-                            "courier": out["courier"], "closed": out["closed"], "due": [due] * n})
+        columns = {name: batch[name].to_numpy() for name in
+                   ("seq", "action", "address", "credential_state", "balance")}
+        out = {name: [] for name in ("seq", "action", "error", "status", "paid", "courier", "closed")}
+        row = _Action()
+        row.price, row.buyer = price, buyer
+        for i in columns["seq"].argsort(kind="stable"):
+            seq = int(columns["seq"][i])
+            if seq <= last_seq:
+                continue
+            row.action = columns["action"][i]
+            row.address = columns["address"][i]
+            row.credential_state = columns["credential_state"][i]
+            row.balance = columns["balance"][i]
+            error = apply_action(s, row)
+            last_seq = seq
+            for name, value in (("seq", seq), ("action", row.action), ("error", error),
+                                ("status", s["status"]), ("paid", due if s["paid"] else Decimal(0)),
+                                ("courier", s["courier"]), ("closed", s["closed"])):
+                out[name].append(value)
+        self.escrow.update((s["status"], s["paid"], s["courier"], s["closed"], last_seq, price, buyer, due))
+        if out["seq"]:
+            n = len(out["seq"])
+            yield pd.DataFrame({**out, "order_id": [key[0]] * n, "due": [due] * n})[_OUTCOME_COLUMNS]
+
+    def close(self) -> None:
+        pass
 
 
 def escrow_outcome_stream(actions: DataFrame, orders: DataFrame) -> DataFrame:
     """Streaming verdicts with the escrow state after every applied action."""
-    opened = opening_state(orders).select(F.col("order_id").alias("_key"), "order_id", "price", "buyer", "due")
-    parsed = parse_order_id(F.col("order_id_raw"))
-    keyed = actions.withColumn("_key", F.coalesce(parsed, -1 - F.col("seq")))
-    resolved = keyed.join(opened, "_key", "left").drop("_key")
-    usable = resolved.where(F.col("order_id").isNotNull()).select(
-        "seq", "action", "address", "credential_state", "balance", "order_id", "price", "buyer", "due")
-    applied = usable.groupBy("order_id").applyInPandasWithState(
-        _transitions, OUTCOME_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+    opened = opening_state(orders).select("order_id", "price", "buyer", "due")
+    keyed = actions.withColumn("order_id", parse_order_id(F.col("order_id_raw")))
+    usable = keyed.where(F.col("order_id").isNotNull()).select(
+        "order_id", "seq", "action", "address", "credential_state", "balance")
+    applied = usable.groupBy("order_id").transformWithStateInPandas(
+        EscrowProcessor(), OUTCOME_SCHEMA, "Append", "None", initialState=opened.groupBy("order_id"))
     id_error = F.when(F.col("order_id_raw").isNull(), MISSING_ORDER_ID).otherwise(INVALID_ORDER_ID)
-    rejected = resolved.where(F.col("order_id").isNull()).select(
+    rejected = keyed.where(F.col("order_id").isNull()).select(
         "seq", F.col("order_id").cast("long"), "action", id_error.alias("error"),
         *[F.lit(None).cast(t).alias(c) for c, t in [("status", "string"), ("paid", "decimal(30,0)"),
                                                      ("courier", "string"), ("closed", "boolean"),
