@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.operators import statistics as ops
 from emporium.session import work_folder
@@ -48,8 +49,8 @@ def category_statistics_json(spark: SparkSession, data_dir: str,
     """Write the ranking document to a new snapshot folder and return it."""
     document = statistics_envelope(category_statistics(spark, data_dir))
     root = output_dir or work_folder(spark, "category_statistics_json")
-    folder = write_snapshot(document.coalesce(1), root, "category_statistics", fmt="json")
-    return spark.read.schema("json string").json(folder)
+    folder = write_snapshot(document.coalesce(1), root, "category_statistics", fmt="text")
+    return spark.read.text(folder).select(F.col("value").alias("json"))
 
 
 def product_statistics_json(spark: SparkSession, data_dir: str,
@@ -59,10 +60,11 @@ def product_statistics_json(spark: SparkSession, data_dir: str,
     Readers of the output folder take the newest complete snapshot, so the
     previous output is replaced only once the new one is fully written.
     """
-    docs = json_documents(product_statistics(spark, data_dir), ["name"], ["name", "sold", "waiting"])
+    docs = json_documents(product_statistics(spark, data_dir), [], ["name", "sold", "waiting"])
     root = output_dir or work_folder(spark, "product_statistics_json")
-    folder = write_snapshot(docs, root, "product_statistics", fmt="json")
-    return spark.read.schema("name string, json string").json(folder)
+    folder = write_snapshot(docs, root, "product_statistics", fmt="text")
+    lines = spark.read.text(folder)
+    return lines.select(F.get_json_object("value", "$.name").alias("name"), F.col("value").alias("json"))
 
 
 def monthly_product_units(spark: SparkSession, data_dir: str) -> DataFrame:

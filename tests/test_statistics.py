@@ -56,3 +56,6 @@ def test_json_outputs_round_trip(spark, small_dir, tmp_path):
     ranking = [r.category for r in plans.category_statistics(spark, small_dir).orderBy("position").collect()]
     doc = plans.category_statistics_json(spark, small_dir, output_dir=str(tmp_path / "c")).collect()
     assert len(doc) == 1 and json.loads(doc[0].json) == {"statistics": ranking}
+    # the folders hold the documents themselves, one per line
+    written = [line for f in (tmp_path / "p").rglob("part-*") for line in f.read_text(encoding="utf-8").splitlines()]
+    assert sorted(json.loads(line)["name"] for line in written) == sorted(stats)
