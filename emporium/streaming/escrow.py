@@ -37,7 +37,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from emporium.functions.identifiers import ZERO_ADDRESS, parse_order_id
 from emporium.operators.escrow import (COMPLETE, CREATED, INVALID_ORDER_ID, MISSING_ORDER_ID, PENDING,
                                        opening_state)
-from emporium.streaming.epochs import path_exists, read_epochs, use_rocksdb_state, write_epoch
+from emporium.streaming.epochs import path_exists, query_partitions, read_epochs, use_rocksdb_state, write_epoch
 
 OUTCOME_SCHEMA = ("seq long, order_id long, action string, error string, status string, "
                   "paid decimal(30,0), courier string, closed boolean, due decimal(30,0)")
@@ -233,14 +233,16 @@ class EscrowSink:
 
 def start_escrow_stream(spark: SparkSession, actions: DataFrame, orders: DataFrame, output_dir: str,
                         checkpoint_dir: str, lines: DataFrame | None = None,
-                        products: DataFrame | None = None, available_now: bool = True):
+                        products: DataFrame | None = None, available_now: bool = True,
+                        partitions: int | None = None):
     """Start the escrow query; returns the running ``StreamingQuery``."""
     use_rocksdb_state(spark)
-    writer = (escrow_outcome_stream(actions, orders).writeStream
-              .foreachBatch(EscrowSink(output_dir, lines, orders, products))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with query_partitions(spark, partitions):
+        writer = (escrow_outcome_stream(actions, orders).writeStream
+                  .foreachBatch(EscrowSink(output_dir, lines, orders, products))
+                  .option("checkpointLocation", checkpoint_dir))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
 
 
 def current_states(spark: SparkSession, output_dir: str, orders: DataFrame) -> DataFrame:

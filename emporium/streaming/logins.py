@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emporium.functions.text import text_key
 from emporium.functions.timefmt import as_utc_instant, hour_start
 from emporium.operators import users as user_ops
-from emporium.streaming.epochs import read_epochs, use_rocksdb_state, write_epoch
+from emporium.streaming.epochs import query_partitions, read_epochs, use_rocksdb_state, write_epoch
 
 ALERT_THRESHOLD = 5
 _COUNTS = "hour timestamp_ntz, email_key string, failures bigint"
@@ -46,12 +46,15 @@ class FailureCountSink:
 
 
 def start_login_alerts(requests: DataFrame, users: DataFrame, user_roles: DataFrame, roles: DataFrame,
-                       output_dir: str, checkpoint_dir: str, available_now: bool = True):
-    use_rocksdb_state(requests.sparkSession)
-    writer = (failure_counts(requests, users, user_roles, roles).writeStream.outputMode("update")
-              .foreachBatch(FailureCountSink(output_dir)).option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+                       output_dir: str, checkpoint_dir: str, available_now: bool = True,
+                       partitions: int | None = None):
+    spark = requests.sparkSession
+    use_rocksdb_state(spark)
+    with query_partitions(spark, partitions):
+        writer = (failure_counts(requests, users, user_roles, roles).writeStream.outputMode("update")
+                  .foreachBatch(FailureCountSink(output_dir)).option("checkpointLocation", checkpoint_dir))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
 
 
 def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
