@@ -17,15 +17,18 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def escrow_opening_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The escrow each order opens with."""
     return ops.opening_state(read_table(spark, data_dir, "shop_orders"))
 
 
 def order_action_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stateless checks of each action: order id, then credentials or courier address."""
     actions, orders = _inputs(spark, data_dir)
     return ops.precheck(ops.dedupe_actions(actions), orders)
 
 
 def escrow_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's escrow after its whole action log."""
     actions, orders = _inputs(spark, data_dir)
     return ops.final_state(ops.milestones(actions, orders))
 
@@ -37,21 +40,25 @@ def escrow_action_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment accepted or rejected, with the amount paid afterwards."""
     actions, orders = _inputs(spark, data_dir)
     return ops.payment_outcomes(ops.action_outcomes(actions, orders, only="pay"))
 
 
 def pickup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each courier pick-up accepted or rejected, with the courier and status afterwards."""
     actions, orders = _inputs(spark, data_dir)
     return ops.pickup_outcomes(ops.action_outcomes(actions, orders, only="pick_up"))
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery confirmation accepted or rejected, with the status afterwards."""
     actions, orders = _inputs(spark, data_dir)
     return ops.delivery_outcomes(ops.action_outcomes(actions, orders, only="confirm"))
 
 
 def settlement_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner and courier shares of every closed escrow, in whole wei."""
     return ops.settlement_payouts(escrow_final_state(spark, data_dir))
 
 
@@ -64,15 +71,18 @@ def order_status_updates(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def order_status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored status differs from the status the log implies."""
     actions, orders = _inputs(spark, data_dir)
     return ops.status_drift(orders, ops.final_state(ops.milestones(actions, orders)))
 
 
 def courier_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and wei earned per courier account."""
     return ops.courier_earnings(escrow_final_state(spark, data_dir))
 
 
 def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from order creation to confirmation, with pay and pick-up times."""
     actions, orders = _inputs(spark, data_dir)
     return ops.delivery_lead_times(ops.milestones(actions, orders), orders)
 
@@ -85,6 +95,7 @@ def request_log_dedup(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def address_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical account address of every action, or null when malformed."""
     actions = ops.dedupe_actions(read_table(spark, data_dir, "order_actions"))
     return actions.select("seq", F.col("address").alias("address_raw"),
                           normalize_address(F.col("address")).alias("address"))

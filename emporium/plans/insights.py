@@ -12,40 +12,49 @@ from emporium.sources.tables import SCHEMAS, read_table
 
 
 def ledger_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment chain flattened to one row per transaction, empty blocks kept."""
     return ledger.transactions(read_table(spark, data_dir, "ledger_blocks"))
 
 
 def address_net_flows_ether(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wei received and sent and the net change in ether per address."""
     return ledger.net_flows(read_table(spark, data_dir, "ledger_blocks"))
 
 
 def ledger_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks, empty blocks, transactions and wei moved per day."""
     return ledger.daily_volume(read_table(spark, data_dir, "ledger_blocks"))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the shop database's constraints would refuse."""
     names = ["products", "product_categories", "shop_orders", "order_lines", "users", "user_roles", "roles"]
     return quality.constraint_violations({n: read_table(spark, data_dir, n) for n in names})
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per product (computed exactly)."""
     return sketches.distinct_buyers_per_product(read_table(spark, data_dir, "order_lines"),
                                                 read_table(spark, data_dir, "shop_orders"))
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile order value per month."""
     return sketches.order_value_quantiles(read_table(spark, data_dir, "shop_orders"))
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on at least one percent of all order lines, with their share."""
     return sketches.heavy_hitters(read_table(spark, data_dir, "order_lines"))
 
 
 def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers sending order requests per day (computed exactly)."""
     return sketches.daily_active_customers(read_table(spark, data_dir, "order_requests"))
 
 
 def category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested category per product, learned from linked products' names."""
     return suggestion.suggest_categories(read_table(spark, data_dir, "products"),
                                          read_table(spark, data_dir, "product_categories"))
 

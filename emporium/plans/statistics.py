@@ -28,6 +28,7 @@ def product_statistics_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered units per exact category spelling."""
     links = read_table(spark, data_dir, "product_categories")
     lines = read_table(spark, data_dir, "order_lines")
     orders = read_table(spark, data_dir, "shop_orders")
@@ -68,12 +69,14 @@ def product_statistics_json(spark: SparkSession, data_dir: str,
 
 
 def monthly_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered and waiting units per product and month of order creation."""
     lines = read_table(spark, data_dir, "order_lines")
     orders = read_table(spark, data_dir, "shop_orders")
     return ops.monthly_product_units(lines, orders)
 
 
 def order_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored price differs from their lines at catalog prices."""
     orders = read_table(spark, data_dir, "shop_orders")
     lines = read_table(spark, data_dir, "order_lines")
     products = read_table(spark, data_dir, "products")
@@ -81,6 +84,7 @@ def order_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most delivered units."""
     lines = read_table(spark, data_dir, "order_lines")
     orders = read_table(spark, data_dir, "shop_orders")
     products = read_table(spark, data_dir, "products")
@@ -88,6 +92,7 @@ def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, spend, completed orders and first and last order time per email."""
     return ops.customer_order_summary(read_table(spark, data_dir, "shop_orders"))
 
 

@@ -25,10 +25,12 @@ def register_users(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def registration_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stateless checks of each registration."""
     return ops.registrations(read_table(spark, data_dir, "user_requests")).select("seq", "error")
 
 
 def email_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every email seen by the user service, valid or not under the email rule."""
     return ops.email_validity(read_table(spark, data_dir, "user_requests"))
 
 
@@ -40,10 +42,12 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each login accepted or rejected, with user, role and token expiry."""
     return _classified(spark, data_dir).select("seq", "error", "user_id", "role", "expires_at")
 
 
 def hourly_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed logins per lower-cased email and hour."""
     return ops.hourly_failures(_classified(spark, data_dir))
 
 
@@ -61,12 +65,14 @@ def delete_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def users_with_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user with the role of its lowest existing role id."""
     return ops.users_with_role(read_table(spark, data_dir, "users"),
                                read_table(spark, data_dir, "user_roles"),
                                read_table(spark, data_dir, "roles"))
 
 
 def role_access_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shop request's caller role may perform its action."""
     return ops.role_access(read_table(spark, data_dir, "order_requests"),
                            read_table(spark, data_dir, "order_actions"))
 
