@@ -126,6 +126,9 @@ def settle_contested_files(membership: DataFrame, max_rounds: int | None = None)
     """
     key_files = membership.groupBy("name_key").agg(F.count(F.lit(1)).alias("_files"))
     contested_keys = key_files.where(F.col("_files") >= 2).select("name_key")
+    files = membership.select("file").distinct()
+    if contested_keys.limit(1).count() == 0:
+        return files.select("file", F.lit(True).alias("accepted"))
     contested = membership.join(contested_keys, "name_key").checkpoint()
     status = (contested.select("file").distinct()
               .withColumn("state", F.lit(UNDECIDED)).checkpoint())
@@ -146,7 +149,7 @@ def settle_contested_files(membership: DataFrame, max_rounds: int | None = None)
                        F.lit(REJECTED)).otherwise(F.col("state"))
         status = accepted_now.join(blocked, "file", "left").select("file", state.alias("state")).checkpoint()
     _log.info("settled contested catalog files in %d rounds", rounds)
-    uncontested = membership.select("file").distinct().join(status, "file", "left_anti")
+    uncontested = files.join(status, "file", "left_anti")
     return (uncontested.select("file", F.lit(True).alias("accepted"))
             .unionByName(status.select("file", (F.col("state") == ACCEPTED).alias("accepted"))))
 
