@@ -1,21 +1,18 @@
 """Exact duplicate removal by deterministic block naming.
 
 A text, with every run of white space read as one space, is cut into blocks of
-:data:`BLOCK_CHARS` characters. Equal blocks at the same place of equally long
-texts get the same integer name, different blocks get different ones. Then the
-names of adjacent pairs of blocks are named in the same way, level by level,
-until one name stands for the whole text. Contents are compared as such, so two
-different texts never share a name.
-
-The name of a content is the first document (by id) that holds it there. That
-needs no numbering pass, does not depend on how rows are partitioned, and makes
-the last name the document that stays.
-
-Scale: texts cross the network twice, once pre-aggregated (each task sends a
-block once, however often it occurs) and once to pick up the names. Blocks that
-make up more than 1/500 of the documents take their names from a broadcast
-instead, so no task receives a hot group; at most 500 times the mean number of
-blocks per document are that frequent. Later levels move integers only.
+:data:`BLOCK_CHARS` characters, and every block gets an integer name. Then
+adjacent pairs of names are named in the same way, level by level, until one
+name stands for the whole text. Equal texts get equal names.
+
+Names are 64-bit hashes that are proved to be free of collisions: the distinct
+contents are sorted together with their names, and if two different ones at the
+same place of equally long texts share a name, the level is named again with
+another seed. So two different texts never count as equal, and a name depends on
+nothing but the content.
+
+Scale: texts cross the network once, pre-aggregated, so each task sends a block
+once however often it occurs. All later steps move integers.
 """
 
 from __future__ import annotations
@@ -26,61 +23,26 @@ from pyspark.sql import functions as F
 from emporium.llm.common import SPACE_CLASS, staged, unused_name
 
 BLOCK_CHARS = 8192
-HOT_SHARE = 500
 
 
 def normalised(text: Column) -> Column:
     """The text that is compared: runs of white space become one space, null becomes empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), rf"[{SPACE_CLASS}]+", " ")
+    text = F.coalesce(text, F.lit(""))
+    for character in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.when(F.contains(text, F.lit("  ")), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
 
 
-def _owner(id_col: str, norm: str) -> Column:
-    """Orders documents by id, null last; the hash tells apart texts that share an id."""
-    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
-                    F.xxhash64(norm).alias("h"))
-
-
-def _first_names(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> DataFrame:
-    """One row per block: owner, sha, n_chars, blocks (of its text), pos and name."""
-    norm = F.col("norm")
-    cut = F.when(norm == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(norm, F.lit(rf"(?s).{{1,{block_chars}}}"), F.lit(0)))
-    rows = (docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("norm"))
-            .select(_owner("id", "norm").alias("owner"), F.sha2("norm", 256).alias("sha"),
-                    F.length("norm").alias("n_chars"), cut.alias("parts"))
-            .select("owner", "sha", "n_chars", F.size("parts").alias("blocks"),
-                    F.posexplode("parts").alias("pos", "block")))
-    hot_uses = docs.count() // HOT_SHARE + 1
-    named = (rows.groupBy("n_chars", "pos", "block")
-             .agg(F.min("owner").alias("name"), F.count(F.lit(1)).alias("uses")))
-    hot, cold = ((named.filter(side).select(*(F.col(c).alias(f"{kind}_{c}")
-                                              for c in ("n_chars", "pos", "block", "name"))))
-                 for kind, side in (("hot", F.col("uses") > hot_uses), ("cold", F.col("uses") <= hot_uses)))
-    rows = rows.join(F.broadcast(hot), (F.col("n_chars") == F.col("hot_n_chars"))
-                     & (F.col("pos") == F.col("hot_pos")) & (F.col("block") == F.col("hot_block")), "left")
-    # rows that have their name by now look up nothing: negative places spread them over the partitions
-    open_ = F.col("hot_name").isNull()
-    spread = -1 - F.pmod(F.col("owner.h"), F.lit(1 << 20)).cast("int")
-    rows = rows.select("owner", "sha", "n_chars", "blocks", "pos", "hot_name",
-                       F.when(open_, F.col("pos")).otherwise(spread).alias("place"),
-                       F.when(open_, F.col("block")).alias("content"))
-    return (rows.join(cold, (F.col("n_chars") == F.col("cold_n_chars")) & (F.col("place") == F.col("cold_pos"))
-                      & F.col("content").eqNullSafe(F.col("cold_block")), "left")
-            .select("owner", "sha", "n_chars", "blocks", "pos",
-                    F.coalesce("hot_name", "cold_name").alias("name")))
-
-
-def _pair_names(level: DataFrame) -> DataFrame:
-    """Name the adjacent pairs of a level; a last block without a partner pairs with nothing."""
-    pairs = staged(
-        level.groupBy("owner", "n_chars", F.shiftright("pos", 1).alias("pos"))
-        .agg(F.max(F.when(F.col("pos") % 2 == 0, F.col("name"))).alias("left_name"),
-             F.max(F.when(F.col("pos") % 2 == 1, F.col("name"))).alias("right_name")), "exact-dedup")
-    keys = ["n_chars", "pos", "left_name", "right_name"]
-    names = staged(pairs.groupBy(*keys).agg(F.min("owner").alias("name")), "exact-dedup")
-    same = [F.col(f"p.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]
-    return (pairs.alias("p").join(names.alias("n"), same)
-            .select("p.owner", "p.n_chars", "p.pos", "n.name"))
+def named(level: DataFrame, content: list[str], hasher=F.xxhash64) -> DataFrame:
+    """Add ``name`` to ``n_chars, pos, *content``: equal contents at a place share it, different ones never do."""
+    seed = 0
+    while True:
+        with_name = level.withColumn("name", hasher(*content, F.lit(seed)))
+        shared = (with_name.select("n_chars", "pos", "name", *content).distinct()
+                  .groupBy("n_chars", "pos", "name").count().filter("count > 1"))
+        if shared.isEmpty():
+            return with_name.drop(*content)
+        seed += 1
 
 
 def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -94,23 +56,34 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     per text; a null id counts as the largest. An empty table gives an empty
     result. Columns other than these two are not read.
     """
-    first = staged(_first_names(docs, id_col, text_col, block_chars), "exact-dedup")
-    level = first.filter("blocks > 1").select("owner", "n_chars", "pos", "name")
-    longest = first.agg(F.max("blocks")).first()[0] or 0
-    while longest > 1:
-        level = _pair_names(level)
-        longest = (longest + 1) // 2
-    documents = (first.filter("pos = 0").groupBy("owner", "sha", "blocks")
-                 .agg(F.count(F.lit(1)).alias("copies"), F.max("name").alias("first_name")))
-    documents = staged(
-        documents.join(level.select("owner", F.col("name").alias("whole_name")), "owner", "left")
-        .select("owner", "sha", "copies",
-                F.when(F.col("blocks") > 1, F.col("whole_name")).otherwise(F.col("first_name")).alias("name")),
-        "exact-dedup")
-    sizes = staged(documents.groupBy("name").agg(F.sum("copies").alias("group_size")), "exact-dedup")
-    return (documents.join(sizes, "name")
-            .select(F.col("owner.id").alias("doc_id"), F.col("name.id").alias("keep_id"), "group_size",
-                    (F.col("owner") == F.col("name")).alias("kept"), F.col("sha").alias("text_sha256")))
+    norm = F.col("norm")
+    cut = F.when(norm == "", F.array(F.lit(""))).otherwise(
+        F.regexp_extract_all(norm, F.lit(rf"(?s).{{1,{block_chars}}}"), F.lit(0)))
+    blocks = staged(
+        docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("norm"))
+        .select("id", F.sha2("norm", 256).alias("sha"), F.length("norm").alias("n_chars"), cut.alias("parts"))
+        .select("id", "sha", "n_chars", F.posexplode_outer("parts").alias("pos", "block")), "exact-dedup")
+    level = named(blocks, ["block"]).withColumn("copies", F.lit(1).cast("long"))
+    finished = level.filter(F.col("n_chars") <= block_chars)
+    level = level.filter(F.col("n_chars") > block_chars)
+    width = -(-(blocks.agg(F.max("n_chars")).first()[0] or 0) // block_chars)
+    while width > 1:  # a last name without a partner pairs with null
+        even = F.col("pos") % 2 == 0
+        pairs = (level.groupBy("id", "sha", "n_chars", F.shiftright("pos", 1).alias("pos"))
+                 .agg(F.max(F.when(even, F.col("name"))).alias("left_name"),
+                      F.max(F.when(~even, F.col("name"))).alias("right_name"),
+                      F.sum(F.when(even, F.col("copies"))).alias("copies")))
+        level = named(staged(pairs, "exact-dedup"), ["left_name", "right_name"])
+        width = (width + 1) // 2
+    columns = ["id", "sha", "n_chars", "name", "copies"]
+    documents = staged(finished.select(*columns).unionByName(level.select(*columns))
+                       .groupBy("id", "sha", "n_chars", "name").agg(F.sum("copies").alias("copies")), "exact-dedup")
+    first = F.min(F.struct(F.col("id").isNull(), "id")).alias("first")
+    groups = staged(documents.groupBy("n_chars", "name").agg(first, F.sum("copies").alias("group_size")), "exact-dedup")
+    keep_id = F.col("first.id")
+    return (documents.join(groups, ["n_chars", "name"])
+            .select(F.col("id").alias("doc_id"), keep_id.alias("keep_id"), "group_size",
+                    F.col("id").eqNullSafe(keep_id).alias("kept"), F.col("sha").alias("text_sha256")))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
