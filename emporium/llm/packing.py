@@ -29,7 +29,7 @@ from emporium.llm.common import map_batches, staged
 
 GROUP_PIECES = 20_000
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 END_ID = 1
 PLAIN_WORD = re.compile(rb"([a-z]+)([.,;:!?#$%*&|)]*)")
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from emporium.llm.common import SPACE_CLASS, WORD_PATTERN, words
 
-SAMPLE_ROWS = 2000
+#: Rows that the order of the rules is measured on.
+SAMPLE_ROWS = 1000
 MIN_WORDS = 10
 WINDOW = 5
 MAX_REPEAT_PERCENT = 20
@@ -112,22 +113,21 @@ def base_rules(text_col: str = "text") -> list[Rule]:
 def order_rules(docs: DataFrame, rules: list[Rule], text_col: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` sorted by rejections per second on the first ``sample_rows`` rows."""
-    sample = docs.select(text_col).limit(sample_rows).cache()
-    try:
-        rows = sample.count()
-
-        def measured(rejects: Column) -> tuple[float, int]:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count(F.when(rejects, 1))).first()[0]
-            return time.perf_counter() - began, rejected
-
-        idle = measured(F.lit(False))[0]
-        gain = {}
-        for rule in rules:
-            seconds, rejected = measured(rule.rejects)
-            gain[rule.name] = (rejected + 1) / (rows + 2) / max(seconds - idle, 1e-3)
-    finally:
-        sample.unpersist()
+    column = docs.select(text_col)
+    # take() reads partitions only until it has enough; limit() would read them all and gather their rows in one task
+    rows = column.take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, column.schema)
+
+    def measured(rejects: Column) -> tuple[float, int]:
+        began = time.perf_counter()
+        rejected = sample.agg(F.count(F.when(rejects, 1))).first()[0]
+        return time.perf_counter() - began, rejected
+
+    idle = measured(F.lit(False))[0]
+    gain = {}
+    for rule in rules:
+        seconds, rejected = measured(rule.rejects)
+        gain[rule.name] = (rejected + 1) / (len(rows) + 2) / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 

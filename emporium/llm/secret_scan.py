@@ -9,12 +9,12 @@ covers is reported if the first model explains it much better than the second
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 
-import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,27 +82,21 @@ class CharacterModels:
 
 
 def train(docs: DataFrame, text_col: str = "text", rows: int = TRAINING_ROWS) -> CharacterModels:
-    """Train on the first ``rows`` documents; the tasks return counts of character pairs only."""
-
-    def per_batch(texts):
-        counts: Counter = Counter()
-        for text in texts:
-            known = known_spans(text or "")
-            for start, kind, end in known:
-                value = re.search(r"[A-Za-z0-9+/_=-]*$", text[start:end])[0]
-                classes = _classes(value)
-                counts.update("r" + a + b for a, b in zip(classes, classes[1:]))
-            taken = {i for start, _, end in known for i in (start, end - 1)}
-            for m in re.finditer(r"[A-Za-z0-9+/_=-]{6,}", text or ""):
-                if m.start() not in taken and m.end() - 1 not in taken:
-                    classes = _classes(m[0])
-                    counts.update("o" + a + b for a, b in zip(classes, classes[1:]))
-        return {"pair": list(counts), "n": list(counts.values())}
-
-    pairs = map_batches(docs.select(text_col).limit(rows), per_batch, "pair string,n long")
+    """Train on the first ``rows`` documents."""
     random_pairs, ordinary_pairs = Counter(), Counter()
-    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():  # two alphabets squared at most
-        (random_pairs if pair[0] == "r" else ordinary_pairs)[pair[1:]] = n
+
+    def add(pairs: Counter, value: str) -> None:
+        classes = _classes(value)
+        pairs.update(a + b for a, b in zip(classes, classes[1:]))
+
+    for (text,) in docs.select(text_col).take(rows):
+        known = known_spans(text or "")
+        for start, _, end in known:
+            add(random_pairs, re.search(r"[A-Za-z0-9+/_=-]*$", text[start:end])[0])
+        taken = {i for start, _, end in known for i in (start, end - 1)}
+        for m in re.finditer(r"[A-Za-z0-9+/_=-]{6,}", text or ""):
+            if m.start() not in taken and m.end() - 1 not in taken:
+                add(ordinary_pairs, m[0])
     return CharacterModels.from_counts(random_pairs, ordinary_pairs)
 
 

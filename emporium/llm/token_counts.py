@@ -30,7 +30,7 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = (rf" ?[^\W_]+|'(?:s|t|re|ve|m|ll|d)| ?(?:[^{WHITE}\w]|_)+"
           rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 NO_RANK = np.iinfo(np.int64).max
 
 
