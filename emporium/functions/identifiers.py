@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emporium.functions.text import SPACE
+
 ZERO_ADDRESS = "0x" + "0" * 40
 
-_ORDER_ID_TEXT = r"^\s*\+?([0-9]+)\s*$"
-_ADDRESS_TEXT = r"^(?:0x)?([0-9a-fA-F]{40})$"
+_ORDER_ID_TEXT = rf"\A{SPACE}*\+?([0-9]+){SPACE}*\z"
+_ADDRESS_TEXT = r"\A(?:0[xX])?([0-9a-fA-F]{40})\z"
 
 
 def parse_order_id(raw: Column) -> Column:
@@ -22,7 +24,7 @@ def parse_order_id(raw: Column) -> Column:
 
 
 def is_valid_address(raw: Column) -> Column:
-    """True for 40 hex digits in any case, optionally after ``0x``."""
+    """True for 40 hex digits in any case, optionally after ``0x`` or ``0X``."""
     return F.coalesce(raw.rlike(_ADDRESS_TEXT), F.lit(False))
 
 

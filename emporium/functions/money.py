@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emporium.functions.text import SPACE
+
 PRICE_TYPE = "decimal(18,4)"
 WEI_TYPE = "decimal(30,0)"
 
 # A decimal number with optional sign, fraction and exponent (ASCII digits only;
-# nan, inf and digit separators such as 1_0 do not match). Exponents are limited
-# to four digits so that rounding stays cheap.
+# nan, inf and digit separators such as 1_0 do not match). Exponents lose their
+# leading zeros first; one that still has five digits or more makes any price
+# too large for the type or rounds it to zero.
 _DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,4})?$"
-_SURROUNDING_SPACE = r"^[\s\x{85}\p{Z}]+|[\s\x{85}\p{Z}]+$"
+_SURROUNDING_SPACE = rf"\A{SPACE}+|{SPACE}+\z"
+_EXPONENT_ZEROS = r"([eE][+-]?)0+(?=[0-9])"
 
 
 def parse_price(raw: Column) -> Column:
@@ -28,7 +32,7 @@ def parse_price(raw: Column) -> Column:
     underscores, zero or negative values, values that round to zero and values
     too large for the type.
     """
-    text = F.regexp_replace(raw, _SURROUNDING_SPACE, "")
+    text = F.regexp_replace(F.regexp_replace(raw, _SURROUNDING_SPACE, ""), _EXPONENT_ZEROS, "$1")
     value = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(PRICE_TYPE))
     return F.when(value > 0, value)
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 # kept) or an unquoted run without commas. Possessive quantifiers keep the
 # match linear in the line length.
 CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*+(?:"[^,]*+)?|[^,]*+)'
-_QUOTED_FIELD = r'^"((?:[^"]|"")*+)"?(.*)$'
+_QUOTED_FIELD = r'(?s)\A"((?:[^"]|"")*+)"?(.*)\z'
+
+# One white-space character of any script; prices and order ids may be padded with it.
+SPACE = r"[\s\x{85}\p{Z}]"
 
 
 def text_key(col: Column | str) -> Column:
@@ -65,4 +68,4 @@ REVERT_PREFIX = "execution reverted: VM Exception while processing transaction:
 def revert_reason(message: Column) -> Column:
     """A logged contract error without the node's fixed prefix (unchanged when absent)."""
     return F.when(message.startswith(REVERT_PREFIX),
-                  F.substring(message, len(REVERT_PREFIX) + 1, 1 << 30)).otherwise(message)
+                  F.substr(message, F.lit(len(REVERT_PREFIX) + 1))).otherwise(message)

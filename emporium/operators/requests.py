@@ -15,12 +15,14 @@ positive integer, product known), then the address.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.identifiers import is_valid_address, normalize_address
 from emporium.operators.numbering import with_row_numbers
 
+#: The largest price an order can have.
+MAX_PRICE = "99999999999999.9999"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -112,9 +114,13 @@ def request_items(fields: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def item_summary(items: DataFrame) -> DataFrame:
-    """Per request: first item error, number of bad items and the exact total."""
+    """Per request: first item error, number of bad items, the exact total, and the
+    position of the item from which on the total is more than an order can cost."""
     amount = (F.col("quantity").cast("decimal(20,0)") * F.col("price")).cast("decimal(38,4)")
-    return items.groupBy("seq").agg(
+    so_far = F.sum(F.when(F.col("valid"), amount)).over(Window.partitionBy("seq").orderBy("pos"))
+    too_dear = so_far > F.lit(MAX_PRICE).cast("decimal(18,4)")
+    return items.withColumn("too_dear", too_dear).groupBy("seq").agg(
+        F.min(F.when(F.col("too_dear"), F.col("pos"))).alias("too_dear_from"),
         F.min_by("error", F.when(F.col("error").isNotNull(), F.col("pos"))).alias("item_error"),
         F.count_if(~F.col("valid")).alias("bad_items"),
         F.sum(F.when(F.col("valid"), amount)).alias("total"))
@@ -126,24 +132,26 @@ def request_verdicts(fields: DataFrame, items: DataFrame) -> DataFrame:
     joined = fields.join(summary, "seq", "left")
     error = (F.when(~F.col("has_requests"), "Field requests is missing.")
              .when(F.col("item_error").isNotNull(), F.col("item_error"))
+             .when(F.col("too_dear_from").isNotNull(), F.format_string(
+                 "Invalid product quantity for request number %d.", F.col("too_dear_from")))
              .when(F.col("address") == "", "Field address is missing.")
              .when(~is_valid_address(F.col("address")), "Invalid address."))
-    price = F.coalesce(F.col("total"), F.lit(0)).cast("decimal(18,4)")
+    price = F.coalesce(F.col("total"), F.lit(0)).try_cast("decimal(18,4)")
     return joined.select("*", error.alias("error"),
                          F.when(error.isNull(), price).alias("order_price"))
 
 
 def merged_items(items: DataFrame) -> DataFrame:
-    """Valid items with repeats of a product in one request summed."""
+    """Valid items with repeats of a product in one request summed (null if no ``bigint`` holds the sum)."""
     return (items.where(F.col("valid")).groupBy("seq", "product_id")
-            .agg(F.sum("quantity").cast("bigint").alias("quantity")))
+            .agg(F.sum(F.col("quantity").cast("decimal(38,0)")).try_cast("bigint").alias("quantity")))
 
 
 def request_totals(fields: DataFrame, items: DataFrame) -> DataFrame:
-    """Price of each request whose list is present and whose items are all valid."""
+    """Price of each request whose list is present, whose items are all valid and which an order can hold."""
     summary = item_summary(items)
     joined = fields.where(F.col("has_requests")).join(summary, "seq", "left")
-    return (joined.where(F.coalesce(F.col("bad_items"), F.lit(0)) == 0)
+    return (joined.where((F.coalesce(F.col("bad_items"), F.lit(0)) == 0) & F.col("too_dear_from").isNull())
             .select("seq", F.coalesce(F.col("total"), F.lit(0)).cast("decimal(18,4)").alias("price")))
 
 

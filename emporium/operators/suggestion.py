@@ -21,10 +21,10 @@ _TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
 def name_tokens(products: DataFrame) -> DataFrame:
-    """Distinct lower-cased word tokens (two characters or more) of each name."""
+    """Distinct lower-cased word tokens of each name."""
     words = F.explode(F.split(F.lower(F.col("name")), _TOKEN_SPLIT))
     return (products.select("product_id", words.alias("token"))
-            .where(F.length("token") >= 2).distinct())
+            .where(F.col("token") != "").distinct())
 
 
 def category_keys(links: DataFrame) -> DataFrame:

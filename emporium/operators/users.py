@@ -47,7 +47,7 @@ def registration_error(forename: Column, surname: Column, email: Column, passwor
 
 
 def registrations(requests: DataFrame) -> DataFrame:
-    regs = dedupe_user_requests(requests).where(F.col("kind").isin(*REGISTRATION_ROLES))
+    regs = dedupe_user_requests(requests.where(F.col("kind").isin(*REGISTRATION_ROLES)))
     return regs.withColumn("error", registration_error(F.col("forename"), F.col("surname"),
                                                        F.col("email"), F.col("password_length")))
 
@@ -83,12 +83,12 @@ def register_users(requests: DataFrame, users: DataFrame, first_user_id: int | N
 
 def role_links(new_users: DataFrame, roles: DataFrame) -> DataFrame:
     """One user_roles row per new user, by role name (roles is a fixed small table)."""
-    return new_users.join(F.broadcast(roles), "role").select("user_id", "role_id")
+    return new_users.join(roles, "role").select("user_id", "role_id")
 
 
 def users_with_role(users: DataFrame, user_roles: DataFrame, roles: DataFrame) -> DataFrame:
     """Users with the name of their lowest existing role id; users without one are absent."""
-    first = (user_roles.join(F.broadcast(roles), "role_id").groupBy("user_id")
+    first = (user_roles.join(roles, "role_id").groupBy("user_id")
              .agg(F.min_by("role", "role_id").alias("role")))
     return users.join(first, "user_id").select("user_id", "email", "forename", "surname", "role")
 
@@ -101,7 +101,8 @@ def classify_logins(requests: DataFrame, users: DataFrame, user_roles: DataFrame
     stream de-duplicated within its watermark). ``keep`` names input columns
     to carry through.
     """
-    logins = (dedupe_user_requests(requests) if deduplicate else requests).where(F.col("kind") == "login")
+    logins = requests.where(F.col("kind") == "login")
+    logins = dedupe_user_requests(logins) if deduplicate else logins
     form_error = (F.when(_missing(F.col("email")), "Field email is missing.")
                   .when(_missing(F.col("credential_digest")), "Field password is missing.")
                   .when(~F.coalesce(is_valid_email(F.col("email")), F.lit(False)), "Invalid email."))
@@ -122,7 +123,7 @@ def classify_logins(requests: DataFrame, users: DataFrame, user_roles: DataFrame
 
 def delete_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Settle deletions in seq order: the first deletion naming a user removes it."""
-    deletions = dedupe_user_requests(requests).where(F.col("kind") == "delete")
+    deletions = dedupe_user_requests(requests.where(F.col("kind") == "delete"))
     key, spread = _spread_key(F.when(~_missing(F.col("email")), text_key("email")), "seq")
     left = deletions.withColumn("_key", key).withColumn("_spread", spread)
     accounts = users.select(text_key("email").alias("_key"), F.col("user_id").alias("_target")) \

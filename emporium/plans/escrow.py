@@ -112,7 +112,7 @@ FROM shop_orders
 
 ADDRESS_NORMALIZATION_SQL = """
 SELECT DISTINCT seq, address AS address_raw,
-       CASE WHEN regexp_full_match(address, '(0x)?[0-9a-fA-F]{40}')
+       CASE WHEN regexp_full_match(address, '(0[xX])?[0-9a-fA-F]{40}')
             THEN '0x' || lower(right(address, 40)) END AS address
 FROM order_actions
 """
@@ -131,7 +131,7 @@ SELECT seq, action, order_id,
        CASE WHEN order_id IS NULL THEN NULL
             WHEN action = 'pick_up' THEN
               CASE WHEN address IS NULL OR address = '' THEN 'Missing address.'
-                   WHEN NOT regexp_full_match(address, '(0x)?[0-9a-fA-F]{40}') THEN 'Invalid address.' END
+                   WHEN NOT regexp_full_match(address, '(0[xX])?[0-9a-fA-F]{40}') THEN 'Invalid address.' END
             ELSE
               CASE WHEN credential_state IS NULL OR credential_state = 'NO_KEYS' THEN 'Missing keys.'
                    WHEN credential_state = 'NO_PASSPHRASE' THEN 'Missing passphrase.'
@@ -166,7 +166,7 @@ WITH opened AS (
   SELECT u.order_id, MIN(u.seq) AS pickup_seq, arg_min('0x' || lower(right(u.address, 40)), u.seq) AS courier,
          arg_min(u.sent_at, u.seq) AS picked_at
   FROM usable u LEFT JOIN pays p ON p.order_id = u.order_id
-  WHERE u.action = 'pick_up' AND regexp_full_match(u.address, '(0x)?[0-9a-fA-F]{40}')
+  WHERE u.action = 'pick_up' AND regexp_full_match(u.address, '(0[xX])?[0-9a-fA-F]{40}')
     AND (u.due = 0 OR u.seq > p.pay_seq)
   GROUP BY u.order_id
 ), confirms AS (
@@ -228,7 +228,7 @@ FROM (
   SELECT *, COALESCE(id_error, CASE
            WHEN status_before <> 'CREATED' THEN 'Invalid order id.'
            WHEN address IS NULL OR address = '' THEN 'Missing address.'
-           WHEN NOT regexp_full_match(address, '(0x)?[0-9a-fA-F]{40}') THEN 'Invalid address.'
+           WHEN NOT regexp_full_match(address, '(0[xX])?[0-9a-fA-F]{40}') THEN 'Invalid address.'
            WHEN NOT paid_before THEN 'Transfer not complete.'
            WHEN closed_before THEN 'The contract has been closed.' END) AS error
   FROM steps WHERE action = 'pick_up'

@@ -21,9 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_last_stamp = 0
+
+
 def new_snapshot_folder(root: str, name: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root.rstrip('/')}/{name}/snapshot={stamp}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder whose name sorts after those of all earlier writes (nanoseconds since 1970)."""
+    global _last_stamp
+    _last_stamp = max(time.time_ns(), _last_stamp + 1)
+    return f"{root.rstrip('/')}/{name}/snapshot={_last_stamp:020d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_snapshot(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
@@ -40,11 +45,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest complete snapshot of ``name`` under ``root``, if any."""
+def complete_snapshots(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths of all complete snapshots of ``name`` under ``root``, oldest first."""
     fs, base = _hadoop_path(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(base):
-        return None
+        return []
     complete = []
     for status in fs.listStatus(base):
         path = status.getPath()
@@ -52,7 +57,12 @@ def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
             if fs.exists(marker):
                 complete.append(path.toString())
-    return max(complete) if complete else None
+    return sorted(complete)
+
+
+def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of the newest complete snapshot of ``name`` under ``root``, if any."""
+    return max(complete_snapshots(spark, root, name), default=None)
 
 
 def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -90,8 +100,12 @@ def write_added(df: DataFrame, root: str, name: str) -> str:
 
 
 def with_added_rows(spark: SparkSession, table: DataFrame, root: str, name: str) -> DataFrame:
-    """``table`` plus the rows of the newest complete ``<name>_added`` snapshot under ``root``."""
-    folder = latest_snapshot(spark, root, added_table(name))
-    if folder is None:
+    """``table`` plus the rows of all complete ``<name>_added`` snapshots under ``root``.
+
+    A job that reads its tables through this function starts from everything
+    that earlier runs appended.
+    """
+    folders = complete_snapshots(spark, root, added_table(name))
+    if not folders:
         return table
-    return table.unionByName(spark.read.schema(table.schema).parquet(folder))
+    return table.unionByName(spark.read.schema(table.schema).parquet(*folders))

@@ -49,7 +49,7 @@ _HEX = set("0123456789abcdefABCDEF")
 def _valid_address(address) -> bool:
     if not isinstance(address, str):
         return False
-    body = address[2:] if address.startswith("0x") else address
+    body = address[2:] if address.startswith(("0x", "0X")) else address
     return len(body) == 40 and all(c in _HEX for c in body)
 
 

@@ -27,7 +27,7 @@ def _order_id(raw, known):
 def _valid_address(a):
     if a is None:
         return False
-    body = a[2:] if a.startswith("0x") else a
+    body = a[2:] if a.startswith(("0x", "0X")) else a
     return len(body) == 40 and all(c in "0123456789abcdefABCDEF" for c in body)
 
 

@@ -36,7 +36,7 @@ def test_order_ids(spark):
 
 def test_addresses(spark):
     hexes = "aB" * 20
-    cases = {"0x" + hexes: "0x" + hexes.lower(), hexes: "0x" + hexes.lower(), "0X" + hexes: None,
+    cases = {"0x" + hexes: "0x" + hexes.lower(), hexes: "0x" + hexes.lower(), "0X" + hexes: "0x" + hexes.lower(), "0x" + hexes + "\n": None,
              "0x12": None, "": None, " 0x" + hexes: None, "0x" + "g" * 40: None, None: None,
              "0x" + "0" * 40: "0x" + "0" * 40}
     got = one_column(spark, list(cases), "string", normalize_address)
