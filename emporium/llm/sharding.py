@@ -33,7 +33,7 @@ def permuted(number: Column, n: int, seed: int) -> Column:
     def feistel(x: Column) -> Column:
         halves = F.aggregate(
             F.array(*(F.lit(seed * ROUNDS + r).cast("long") for r in range(ROUNDS))),
-            F.struct(F.floor(x / base).cast("long").alias("l"), (x % base).alias("r")),
+            F.struct(((x - x % base) / base).cast("long").alias("l"), (x % base).alias("r")),
             lambda s, key: F.struct(s["r"].alias("l"), ((s["l"] + F.pmod(F.xxhash64(s["r"], key), base)) % base).alias("r")))
         return halves["l"] * base + halves["r"]
 
@@ -61,7 +61,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str = "do
     return (numbered.withColumn("place", place)
             .select("doc_id", "size", "text_crc32", "row_number",
                     F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
-                    F.floor(F.col("place") / shards).cast("long").alias("slot")))
+                    ((F.col("place") - F.pmod("place", F.lit(shards))) / shards).cast("long").alias("slot")))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, id_col: str = "doc_id",
