@@ -31,7 +31,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Documents that the models learn from at most.
 TRAINING_ROWS = 3_000
 #: Mean log-likelihood ratio from which a string counts as random.
-THRESHOLD = 2.0
+THRESHOLD = 1.0
 
 Span = tuple[int, int, int]  # start, index of the kind, end
 

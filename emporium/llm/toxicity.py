@@ -24,7 +24,7 @@ from emporium.llm.common import map_batches
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents that the model learns from at most.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 5_000
 #: A feature must occur in so many toxic training documents.
 MIN_DOCUMENTS = 5
 GRADES = 3
