@@ -219,6 +219,21 @@ def import_catalog(lines: DataFrame, products: DataFrame, links: DataFrame,
                          [checked, final_lines])
 
 
+def quarantine_report(quarantine: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per uploader and upload day: rejected files, and the message of the first by path.
+
+    ``quarantine`` has the rejected files (``file, error``). A file counts on
+    the day of its earliest line. Uploader emails are compared ignoring case; if
+    several rows of ``uploads`` name a file the lowest id counts, and files that
+    none names have a null uploader.
+    """
+    days = (lines.join(quarantine, "file", "left_semi").groupBy("file")
+            .agg(F.min("uploaded_at").cast("date").alias("day")))
+    senders = uploads.groupBy("file").agg(F.min_by(text_key("uploader_email"), "upload_id").alias("uploader"))
+    return (quarantine.join(days, "file").join(senders, "file", "left").groupBy("uploader", "day")
+            .agg(F.count(F.lit(1)).alias("rejected_files"), F.min_by("error", "file").alias("first_error")))
+
+
 # ---------------------------------------------------------------- catalog views
 
 def products_with_categories(products: DataFrame, links: DataFrame) -> DataFrame:
@@ -266,7 +281,7 @@ def search_products(products: DataFrame, links: DataFrame, name_term: str = "",
     """Products with a matching link, each with all of its categories."""
     matched = match_links(products, links, name_term, category_term).select("product_id").distinct()
     return (matched.join(products.select("product_id", "name", "price"), "product_id")
-            .join(category_lists(links), "product_id")
+            .join(category_lists(links.join(matched, "product_id", "left_semi")), "product_id")
             .select("product_id", "name", "price", "categories"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.text import text_key
-from emporium.functions.timefmt import iso_timestamp
+from emporium.functions.timefmt import hours_between, iso_timestamp
 from emporium.operators.catalog import category_lists
 
 
@@ -30,6 +30,7 @@ def order_history(orders: DataFrame, lines: DataFrame, products: DataFrame, link
     ISO creation time; ``email`` keeps one customer's orders, ignoring case."""
     if email is not None:
         orders = customer_orders(orders, email)
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
     enriched = enrich_lines(lines, products, links)
     item = F.struct("name", "categories", "price", "quantity")
     nested = enriched.groupBy("order_id").agg(F.array_sort(F.collect_list(item)).alias("_items"))
@@ -50,5 +51,24 @@ def orders_to_deliver(orders: DataFrame) -> DataFrame:
             .select(F.col("order_id").alias("id"), F.col("customer_email").alias("email")))
 
 
+def queue_ageing(orders: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Hours that each order of the couriers' queue has waited at ``as_of``.
+
+    ``as_of`` is a zone-less time such as ``2026-05-01 12:00:00``; by default
+    the newest creation time of any order. Orders created later are left out.
+    """
+    if as_of is None:
+        as_of = orders.agg(F.max("created_at").cast("string")).first()[0]
+    now = F.lit(as_of).cast("timestamp_ntz")
+    return (orders.where((F.col("status") == "CREATED") & (F.col("created_at") <= now))
+            .select("order_id", "created_at", hours_between(F.col("created_at"), now).alias("hours_waiting")))
+
+
+def queue_summary(ageing: DataFrame) -> DataFrame:
+    """One row: orders waiting, their mean and their longest wait in hours."""
+    return ageing.agg(F.count(F.lit(1)).alias("orders_waiting"), F.avg("hours_waiting").alias("mean_hours"),
+                      F.max("hours_waiting").alias("longest_hours"))
+
+
 def iso_order_timestamps(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", iso_timestamp(F.col("created_at")).alias("created"))

@@ -33,17 +33,14 @@ def _report(df: DataFrame, table: str, rule: str) -> DataFrame:
                      F.col(key).cast("string").alias("row_key"))
 
 
-def nulls(table: str, df: DataFrame) -> DataFrame:
+def refused_values(table: str, df: DataFrame) -> DataFrame:
+    """Rows with a null in any column or with text over the limit, found in one scan."""
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
-    return _report(df.where(any_null), table, "null")
-
-
-def too_long(table: str, df: DataFrame) -> DataFrame:
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    if not texts:
-        return None
-    over = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > MAX_TEXT, F.lit(False)) for c in texts])
-    return _report(df.where(over), table, "too_long")
+    too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > MAX_TEXT, F.lit(False)) for c in texts], F.lit(False))
+    rules = F.array_compact(F.array(F.when(any_null, F.lit("null")), F.when(too_long, F.lit("too_long"))))
+    return df.where(any_null | too_long).select(
+        F.lit(table).alias("table_name"), F.explode(rules).alias("rule"), F.col(df.columns[0]).cast("string").alias("row_key"))
 
 
 def duplicate_keys(table: str, df: DataFrame) -> DataFrame:
@@ -70,10 +67,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every refused row of the given tables, one row per (table, rule, key)."""
     parts = []
     for name, df in tables.items():
-        parts.append(nulls(name, df))
-        long_text = too_long(name, df)
-        if long_text is not None:
-            parts.append(long_text)
+        parts.append(refused_values(name, df))
         if name in KEYED_TABLES:
             parts.append(duplicate_keys(name, df))
         if name in NAME_COLUMNS:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporium.operators import ledger, quality, sketches, suggestion
 from emporium.session import work_folder
+from emporium.sources.jdbc import id_range_predicates
 from emporium.sources.snapshots import write_snapshot
 from emporium.sources.tables import SCHEMAS, read_table
 
@@ -60,19 +62,20 @@ def category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         parts: int | None = None) -> DataFrame:
-    """Copy the orders table into a Parquet snapshot laid out in id ranges.
+                         parts: int = 8) -> DataFrame:
+    """Copy the orders table into a Parquet snapshot, read in ``parts`` id ranges.
 
     The source is read with the declared schema (a mismatch fails before any
-    task runs) and range-partitioned on ``order_id`` so each output file holds
-    one id range; ranges are sampled from the data, so sparse ids do not
-    unbalance them. A database source goes through
-    :func:`emporium.sources.jdbc.read_jdbc_by_id_ranges` instead.
+    task runs). The ranges are cut at quantiles of the ids, so sparse ids do not
+    unbalance them, and each is a filter on its own read: nothing is shuffled,
+    and a range skips the row groups that lie outside it. A database source goes
+    through :func:`emporium.sources.jdbc.read_jdbc_by_id_ranges` instead.
     """
     orders = read_table(spark, data_dir, "shop_orders", strict=True)
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = orders.approxQuantile("order_id", [i / parts for i in range(1, parts)], 0.01)
+    ranges = [orders.where(p) for p in id_range_predicates("order_id", [int(c) for c in cuts])]
     root = output_dir or work_folder(spark, "orders_snapshot_load")
-    folder = write_snapshot(orders.repartitionByRange(n, F.col("order_id")), root, "shop_orders")
+    folder = write_snapshot(reduce(DataFrame.unionByName, ranges), root, "shop_orders")
     return spark.read.schema(SCHEMAS["shop_orders"]).parquet(folder)
 
 

@@ -40,6 +40,7 @@ SCHEMAS: dict[str, T.StructType] = {
     # raw inputs
     "catalog_lines": _schema(("file", _S), ("line_no", _L), ("text", _S),
                              ("uploaded_at", _TS)),
+    "catalog_uploads": _schema(("upload_id", _L), ("file", _S), ("uploader_email", _S)),
     "order_requests": _schema(("seq", _L), ("received_at", _TS), ("customer_email", _S),
                               ("role", _S), ("body", _S)),
     "order_actions": _schema(("seq", _L), ("sent_at", _TS), ("action", _S),
