@@ -166,9 +166,11 @@ def place_orders(requests: DataFrame, products: DataFrame, orders: DataFrame,
     intermediate frames kept for their several uses, to be unpersisted by the
     caller once the outputs are written.
     """
-    fields = request_fields(dedupe_requests(requests))
+    fields = request_fields(dedupe_requests(requests)).persist(StorageLevel.MEMORY_AND_DISK)
     items = request_items(fields, products).persist(StorageLevel.MEMORY_AND_DISK)
-    verdicts = request_verdicts(fields, items).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = (request_verdicts(fields, items)
+                .select("seq", "received_at", "customer_email", "address", "error", "order_price")
+                .persist(StorageLevel.MEMORY_AND_DISK))
     if first_order_id is None:
         first_order_id = (orders.agg(F.max("order_id")).first()[0] or 0) + 1
     accepted = with_row_numbers(verdicts.where(F.col("error").isNull()).select("seq"),
@@ -185,10 +187,10 @@ def place_orders(requests: DataFrame, products: DataFrame, orders: DataFrame,
         first_line_id = (lines.agg(F.max("line_id")).first()[0] or 0) + 1
     new_lines = with_row_numbers(merged.select("order_id", "product_id", "quantity"),
                                  [F.col("order_id"), F.col("product_id")], "line_id", start=first_line_id)
-    quarantine = verdicts.where(F.col("error").isNotNull()).select(
-        "seq", "received_at", "customer_email", "role", "body", "error")
+    quarantine = (fields.select("seq", "received_at", "customer_email", "role", "body")
+                  .join(verdicts.where(F.col("error").isNotNull()).select("seq", "error"), "seq"))
     return {"outcomes": outcomes,
             "new_orders": new_orders,
             "new_lines": new_lines.select("line_id", "order_id", "product_id", "quantity"),
             "quarantine": quarantine,
-            "cached": [items, verdicts]}
+            "cached": [fields, items, verdicts]}
