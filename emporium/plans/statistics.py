@@ -27,6 +27,11 @@ def product_statistics_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.product_statistics_fanout(lines, orders, products)
 
 
+def product_statistics_by_key(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The product statistics under the key that the statistics service answers with."""
+    return {"statistics": product_statistics(spark, data_dir)}
+
+
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered units per exact category spelling."""
     links = read_table(spark, data_dir, "product_categories")

@@ -52,3 +52,13 @@ def test_category_ranking_has_no_global_window_over_rows(spark, small_dir):
     # the only window runs over per-partition counts, which are partitioned by nothing but tiny
     assert text.count("Window [") <= 1
     assert "RangePartitioning" in text or "Scan ExistingRDD" in text
+
+
+def test_one_customers_history_reads_lines_of_their_orders_only(spark, small_dir):
+    text = plan_text(ordering.order_history(spark, small_dir, "someone@example.com"))
+    assert "LeftSemi" in text
+
+
+def test_services_find_their_results_by_key(spark, small_dir):
+    assert ordering.delivery_queue_by_key(spark, small_dir)["orders"].columns == ["id", "email"]
+    assert statistics.product_statistics_by_key(spark, small_dir)["statistics"].columns == ["name", "sold", "waiting"]
