@@ -58,3 +58,12 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def numbered(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a unique number in each row, and the name of that column.
+
+    Ids may be null or repeated; the number always tells rows apart.
+    """
+    number = unused_name(df, "row_number")
+    return staged(df.withColumn(number, F.monotonically_increasing_id()), purpose), number

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.common import staged, unused_name, words
+from emporium.llm.common import numbered, staged, unused_name, words
 from emporium.operators.numbering import with_row_numbers
 
 CHUNK_ROWS = 10_000
@@ -98,13 +98,18 @@ def _land(sizes: list[int], chances: list[float], active: list[int]) -> None:
 
 
 def balanced_sample(rows: DataFrame, seed: int = 0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Decide ``chance`` in every row of ``doc_id, size, stratum, chance`` to 0 or 1, balanced within each stratum."""
-    columns = ["doc_id", "size", "stratum", "chance"]
-    schema = "doc_id long, size long, stratum long, chance double"
+    """Decide ``chance`` in every row to 0 or 1, balanced within each stratum.
+
+    ``rows`` has ``row_number, mark, size, stratum, chance``, none of them null.
+    The unique ``row_number`` is only carried along; ``mark`` is a hash of the
+    row's content, so the result doesn't depend on how rows are stored.
+    """
+    columns = ["row_number", "mark", "size", "stratum", "chance"]
+    schema = "row_number long, mark long, size long, stratum long, chance double"
 
     def per_chunk(key, chunk: pd.DataFrame) -> pd.DataFrame:
         stratum, deal, chunks = map(int, key)
-        chunk = chunk.sort_values(["size", "doc_id"], ascending=[False, True])
+        chunk = chunk.sort_values(["size", "mark"], ascending=[False, True])
         draw = random.Random(f"{seed} {stratum} {deal} {chunks}")
         chunk["chance"] = cube_flight(chunk["size"].tolist(), chunk["chance"].tolist(), draw, land=chunks == 1)
         return chunk[columns]
@@ -113,7 +118,7 @@ def balanced_sample(rows: DataFrame, seed: int = 0, chunk_rows: int = CHUNK_ROWS
     while True:
         counts = still_open.groupBy("stratum").agg(F.ceil(F.count(F.lit(1)) / chunk_rows).alias("chunks"))
         dealt = still_open.join(staged(counts, "mixing"), "stratum").withColumn(
-            "deal", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.col("chunks")))
+            "deal", F.pmod(F.xxhash64("mark", "size", F.lit(seed)), F.col("chunks")))
         moved = staged(dealt.groupBy("stratum", "deal", "chunks").applyInPandas(per_chunk, schema), "mixing")
         done = moved.filter("chance in (0, 1)")
         decided = done if decided is None else decided.unionByName(done)
@@ -132,7 +137,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     source like any other and comes last; null texts have no words. The same
     rows and seed give the same result; equal rows are interchangeable.
     """
-    sized = staged(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+    number = unused_name(docs, "row_number")
+    return _decisions(docs.withColumn(number, F.monotonically_increasing_id()), number, weights, share, most, seed,
+                      id_col, text_col, source_col).drop("row_number")
+
+
+def _decisions(docs: DataFrame, number: str, weights: tuple[float, ...], share: float, most: int, seed: int,
+               id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """The columns of :func:`mix_sources` and ``row_number``, the row's value in the column ``number``."""
+    sized = staged(docs.select(F.col(number).alias("row_number"), F.col(id_col).alias("doc_id"),
+                               F.xxhash64(id_col, text_col).alias("mark"), F.col(source_col).alias("source"),
                                F.size(words(text_col)).cast("long").alias("size")), "mixing")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
@@ -140,18 +154,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
                     .withColumn("whole", F.floor(rate + F.lit(EDGE)))
                     .withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0))), "mixing").alias("t")
     drawn = balanced_sample(sized.alias("s").join(strata, F.col("s.source").eqNullSafe(F.col("t.source")))
-                            .select("doc_id", "size", "stratum", "chance"), seed)
+                            .select("row_number", "mark", "size", "stratum", "chance"), seed)
     copies = (F.col("whole") + F.col("d.chance")).cast("int")
-    return (drawn.alias("d").join(strata, "stratum")
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                    (F.col("size") * copies).alias("taken")))
+    return (drawn.select("row_number", "stratum", "chance").alias("d").join(strata, "stratum")
+            .select("row_number", "source_size", "target", copies.alias("copies"))
+            .join(sized, "row_number")
+            .select("row_number", "doc_id", "source", "size", "source_size", "target", "copies",
+                    (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2,
                     seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``docs`` with each row as often as the mix takes it, all columns as they were. Ids must be unique and not null."""
+    """``docs`` with each row as often as the mix takes it, all columns as they were.
+
+    Rows with null or repeated ids are taken one by one like any other.
+    """
+    columns = docs.columns
+    docs, number = numbered(docs, "mixing")
     copies, again = unused_name(docs, "copies"), unused_name(docs, "copy_number")
-    taken = (mix_sources(docs, weights, share, most, seed, id_col, text_col, source_col).filter("copies > 0")
-             .select(F.col("doc_id").alias(id_col), F.col("copies").alias(copies)))
-    return (docs.join(taken, id_col)
-            .withColumn(again, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns))
+    taken = (_decisions(docs, number, weights, share, most, seed, id_col, text_col, source_col).filter("copies > 0")
+             .select(F.col("row_number").alias(number), F.col("copies").alias(copies)))
+    return (docs.join(taken, number)
+            .withColumn(again, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*columns))

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from emporium.llm import mixing
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -19,3 +20,11 @@ def test_stages_take_effect(spark, tmp_path):
     assert sorted(r.doc_id for r in left.collect()) == list(range(60))
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} <= set(range(60)) and packed
+
+
+def test_mixing_takes_rows_with_null_and_repeated_ids(spark):
+    rows = [(None, "a b c", "s"), (None, "d e f", "s"), (1, "g h i", "s"), (1, "j k l", "s"), (2, "m n o", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_number string")
+    mixed = mixing.mixed_documents(docs, share=2.0, source_col="row_number")
+    assert mixed.columns == docs.columns
+    assert sorted(map(tuple, mixed.collect()), key=str) == sorted(rows * 2, key=str)
