@@ -22,11 +22,11 @@ import random
 from itertools import combinations, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from emporium.llm.common import map_batches, staged
+from emporium.llm.common import map_batches, numbered, staged
 from emporium.operators.components import connected_components
 
 BITS = 64
@@ -104,6 +104,14 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, small_bucket: int = SM
     return direct.unionByName(through).distinct()
 
 
+def _rooted(rows: DataFrame, first: Column, radius: int) -> DataFrame:
+    """``print, first, root``: each fingerprint's smallest ``first``, and the name of its group."""
+    prints = staged(rows.groupBy("print").agg(F.min(first).alias("first")), "simhash")
+    roots = connected_components(fingerprint_links(prints.select("print"), radius), "a", "b")
+    return staged(prints.join(roots, F.col("print") == F.col("node"), "left").select(
+        "print", "first", F.coalesce("component", "print").alias("root")), "simhash")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Fingerprint and group of every row.
@@ -119,12 +127,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     rows = staged(map_batches(docs.select(F.col(id_col), F.col(text_col)), per_batch, "doc_id long,print long"),
                   "simhash")
-    prints = staged(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash")
-    roots = connected_components(fingerprint_links(prints.select("print"), radius), "a", "b")
-    rooted = prints.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("root"))
-    rooted = staged(rooted, "simhash")
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(rows, F.col("doc_id"), radius)
+    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = staged(rooted.join(lowest, "root").select("print", "component_id"), "simhash")
     return rows.join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
@@ -132,10 +136,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each group only, all columns as they were.
+    """``docs`` with one row of each group, all columns as they were.
 
-    Rows without an id can't be told apart and stay.
+    The row with the smallest id stays, a null id counting as the largest; of
+    several rows with that id one stays.
     """
-    dropped = (near_duplicate_groups(docs, shingle_words, radius, id_col, text_col)
-               .filter("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    columns = docs.columns
+    docs, number = numbered(docs, "simhash")
+
+    def per_batch(numbers, ids, texts):
+        return {"number": numbers, "doc_id": ids, "print": [_signed(fingerprint(t or "", shingle_words)) for t in texts]}
+
+    rows = staged(map_batches(docs.select(F.col(number), F.col(id_col), F.col(text_col)), per_batch,
+                              "number long,doc_id long,print long"), "simhash")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    stay = _rooted(rows, first, radius).groupBy("root").agg(F.min("first").alias("first"))
+    return docs.join(stay.select(F.col("first.number").alias(number)), number, "left_semi").select(*columns)
