@@ -25,8 +25,9 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b(?>[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+NAMING = frozenset({"class", "id", "role", "aria-label"})
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -46,6 +47,10 @@ BOILERPLATE_NAMES = frozenset(
     "pagination popup promo promoted promotion recommended related respond replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription toolbar widget".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+#: Parts of a compound name that leave its meaning as it is, as in "comment-list" or "site-footer".
+NEUTRAL_NAMES = frozenset(
+    "area bar block bottom box button buttons container form global google icons inner item items left links list main "
+    "media outer page posts primary reader right secondary section site slot title top unit user wrap wrapper".split())
 NAME_EVIDENCE = {True: -9.0, False: 3.0}
 NEXT_TIE, PARENT_TIE = 1.0, 0.5
 
@@ -68,20 +73,54 @@ class Block:
         return " ".join(unescape("".join(self.parts)).split())
 
 
+def _is_boilerplate(name: str, in_content: bool) -> bool:
+    """Whether a whole name says boilerplate: "sidebar" and "post-comments" do, "no-sidebar" and "content-with-sidebar" don't."""
+    parts = [n for n in re.split(r"[^a-z]+", name) if n]
+    telling = [n for n in parts if n in BOILERPLATE_NAMES or n not in NEUTRAL_NAMES]
+    if len(telling) > 1 and telling[0] in ("article", "entry", "post"):
+        telling = telling[1:]
+        in_content = True
+    if not telling or telling[0] not in BOILERPLATE_NAMES or in_content and telling[0] == "header":
+        return False  # an article's own heading
+    return all(n in BOILERPLATE_NAMES or n in CONTENT_NAMES for n in telling)
+
+
 def _evidence(tag: str, attributes: str, inside: Element) -> float:
     found = TAG_EVIDENCE.get(tag, 0.0)
     if tag == "header" and inside.evidence > 0:
         found = 0.0  # an article's own heading
     if attributes and tag not in ("html", "body"):
-        names = {n for m in ATTRIBUTE.finditer(attributes)
-                 for n in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        if names & BOILERPLATE_NAMES or HIDDEN.search(attributes):
-            found += NAME_EVIDENCE[True]
-        elif names & CONTENT_NAMES:
+        names: set[str] = set()
+        for m in ATTRIBUTE.finditer(attributes):
+            key, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+            if (key == "hidden" or key == "aria-hidden" and value.strip() == "true"
+                    or key == "style" and NOT_DISPLAYED.search(value)):
+                return NAME_EVIDENCE[True]
+            if key in NAMING:
+                names.update(value.split())
+        if any(_is_boilerplate(name, inside.evidence > 0) for name in names):
+            return NAME_EVIDENCE[True]
+        if found >= 0 and any(part in CONTENT_NAMES for name in names for part in re.split(r"[^a-z]+", name)):
             found += NAME_EVIDENCE[False]
     return found
 
 
+def _opened(tag: str, attributes: str, inside: Element) -> Element:
+    """A new element; what stands in boilerplate stays boilerplate, except the page's main part."""
+    found = _evidence(tag, attributes, inside)
+    only_form = inside.only_form
+    if found < 0:
+        only_form = (inside.evidence >= 0 or only_form) and tag == "form" and not _evidence("", attributes, inside) < 0
+        evidence = min(inside.evidence, found)
+    elif inside.evidence >= 0:
+        evidence = inside.evidence + found
+    elif tag == "main" or tag == "article" and only_form:
+        evidence, only_form = found, False
+    else:
+        evidence = inside.evidence
+    return Element(tag, evidence, inside.depth + 1, inside, only_form)
+
+
 def read_blocks(html: str) -> list[Block]:
     """The page's non-empty text blocks in order, each with the element that holds it."""
     top = element = Element("", 0.0, 0)
