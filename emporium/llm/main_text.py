@@ -38,7 +38,8 @@ CLOSES = {"p": frozenset("address article aside blockquote div dl fieldset foote
           "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}),
           "tr": frozenset({"tr"}), "td": frozenset({"td", "th", "tr"}), "th": frozenset({"td", "th", "tr"})}
 
-#: Evidence that an element adds to everything inside it: positive for content.
+#: Evidence that an element gives everything inside it: positive for content, where it adds up. A negative value is
+#: an upper bound for all that the element holds.
 TAG_EVIDENCE = {"nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "header": -5.0, "menu": -9.0, "button": -9.0,
                 "dialog": -9.0, "article": 5.0, "main": 4.0}
 BOILERPLATE_NAMES = frozenset(
@@ -61,6 +62,8 @@ class Element:
     evidence: float
     depth: int
     parent: Element | None = None
+    #: Nothing but a form around it speaks against it; some pages are one large form.
+    only_form: bool = False
 
 
 @dataclass
@@ -161,7 +164,7 @@ def read_blocks(html: str) -> list[Block]:
             while tag in CLOSES.get(element.tag, ()):
                 element = element.parent
             if tag not in VOID:
-                element = Element(tag, element.evidence + _evidence(tag, token[4], element), element.depth + 1, element)
+                element = _opened(tag, token[4], element)
             block = start(element)
     add(html[at:])
     start(top)
