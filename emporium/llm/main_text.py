@@ -64,6 +64,11 @@ class Element:
     parent: Element | None = None
     #: Nothing but a form around it speaks against it; some pages are one large form.
     only_form: bool = False
+    #: For an inline element that is kept apart: the block that goes on behind it, and open elements of its kind inside.
+    around: Block | None = None
+    nested: int = 0
+    #: It is such an inline element or stands in one.
+    in_inline: bool = False
 
 
 @dataclass
@@ -121,13 +126,14 @@ def _opened(tag: str, attributes: str, inside: Element) -> Element:
         evidence, only_form = found, False
     else:
         evidence = inside.evidence
-    return Element(tag, evidence, inside.depth + 1, inside, only_form)
+    return Element(tag, evidence, inside.depth + 1, inside, only_form, in_inline=inside.in_inline)
 
 
 def read_blocks(html: str) -> list[Block]:
     """The page's non-empty text blocks in order, each with the element that holds it."""
     top = element = Element("", 0.0, 0)
-    blocks, block, in_link, at = [], Block(top), 0, 0
+    block, in_link, at = Block(top), 0, 0
+    blocks = [block]
 
     def add(text: str) -> None:
         if text:
@@ -136,9 +142,15 @@ def read_blocks(html: str) -> list[Block]:
                 block.linked += len(text)
 
     def start(holder: Element) -> Block:
-        if any(part and not part.isspace() for part in block.parts):
-            blocks.append(block)
-        return Block(holder)
+        blocks.append(Block(holder))
+        return blocks[-1]
+
+    def enclosing(tag: str) -> Element:
+        """The innermost open element of this kind, or ``top``."""
+        match = element
+        while match is not top and match.tag != tag:
+            match = match.parent
+        return match
 
     for token in TOKEN.finditer(html):
         add(html[at:token.start()])
@@ -151,24 +163,39 @@ def read_blocks(html: str) -> list[Block]:
             add(" ")
         elif tag == "a":
             in_link = 0 if closing else 1
-        elif tag in INLINE and not (token[4] and not closing and _evidence(tag, token[4], element) < 0):
-            continue
+        elif tag in INLINE:
+            if tag in VOID:
+                continue
+            same = enclosing(tag) if element.in_inline else top
+            if closing:
+                if same.nested:
+                    same.nested -= 1
+                elif same is not top:  # the text around it goes on
+                    element, block = same.parent, same.around
+            elif token[4] and _evidence(tag, token[4], element) < 0:
+                element = _opened(tag, token[4], element)
+                element.around, element.in_inline = block, True
+                block = start(element)
+            elif same is not top:
+                same.nested += 1
         elif closing:
-            match = element
-            while match is not top and match.tag != tag:
-                match = match.parent
+            match = enclosing(tag)
             if match is not top:
                 element = match.parent
                 block = start(element)
         else:
-            while tag in CLOSES.get(element.tag, ()):
-                element = element.parent
+            while True:
+                holder = element
+                while holder.tag in INLINE:
+                    holder = holder.parent
+                if tag not in CLOSES.get(holder.tag, ()):
+                    break
+                element = holder.parent
             if tag not in VOID:
                 element = _opened(tag, token[4], element)
             block = start(element)
     add(html[at:])
-    start(top)
-    return blocks
+    return [b for b in blocks if any(part and not part.isspace() for part in b.parts)]
 
 
 def content_evidence(block: Block, text: str) -> float:
