@@ -5,15 +5,21 @@ the patterns find, which are random, and the other long strings of the same
 characters, which are names, words and addresses. A string that no pattern
 covers is reported if the first model explains it much better than the second
 (mean log-likelihood ratio per character).
+
+Strings of at least 12 characters are judged. The mean of a short string varies
+more, so each length under 20 has a threshold of its own: the highest one at
+which the models still find 99% of random strings of that length.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
+import string
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +33,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_VALUE, MIN_ACCESS = 12, 18
 #: Strings that the models judge.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 #: Documents that the models learn from at most.
 TRAINING_ROWS = 3_000
-#: Mean log-likelihood ratio from which a string counts as random.
+#: Mean log-likelihood ratio from which a string of 20 or more characters counts as random.
 THRESHOLD = 1.0
+SHORT_LENGTHS = range(12, 20)
+#: Share of short random strings that may be missed, and strings drawn for each length to find the threshold.
+MISSED, DRAWN = 0.01, 2_000
 
 Span = tuple[int, int, int]  # start, index of the kind, end
 
@@ -45,9 +54,9 @@ def known_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _classes(string: str) -> str:
+def _classes(value: str) -> str:
     """The string with every digit as 0, so that the models learn where digits stand, not which."""
-    return re.sub("[0-9]", "0", string)
+    return re.sub("[0-9]", "0", value)
 
 
 @dataclass(frozen=True)
@@ -56,10 +65,12 @@ class CharacterModels:
 
     ratio: dict[str, float]
     unseen: float
+    #: Thresholds of short strings by length.
+    short: dict[int, float] = field(default_factory=dict)
 
-    def score(self, string: str) -> float:
+    def score(self, value: str) -> float:
         """Mean ratio over the pairs of neighbouring characters."""
-        classes = _classes(string)
+        classes = _classes(value)
         return sum(self.ratio.get(a + b, self.unseen) for a, b in zip(classes, classes[1:])) / (len(classes) - 1)
 
     @classmethod
@@ -78,7 +89,14 @@ class CharacterModels:
         # the even spread weighs as much as all that was seen, as most secrets are of other kinds than those
         even = max(1.0, sum(random_pairs.values()) / len(alphabet) / total)
         random_, ordinary = chance(random_pairs, even), chance(ordinary_pairs, 0.1)
-        return cls({pair: math.log(random_[pair] / ordinary[pair]) for pair in random_}, 0.0)
+        models = cls({pair: math.log(random_[pair] / ordinary[pair]) for pair in random_}, 0.0)
+        return replace(models, short={n: models.short_threshold(n) for n in SHORT_LENGTHS})
+
+    def short_threshold(self, length: int) -> float:
+        """The score that all but ``MISSED`` of the random strings of this length exceed."""
+        draw = random.Random(length)
+        scores = sorted(self.score("".join(draw.choices(string.ascii_letters + string.digits, k=length))) for _ in range(DRAWN))
+        return scores[int(MISSED * DRAWN)]
 
 
 def train(docs: DataFrame, text_col: str = "text", rows: int = TRAINING_ROWS) -> CharacterModels:
@@ -104,7 +122,7 @@ def random_spans(text: str, known: list[Span], models: CharacterModels, threshol
     """Random-looking strings that no known span touches."""
     found = []
     for m in CANDIDATE.finditer(text):
-        if models.score(m[0]) > threshold and not any(s < m.end() and m.start() < e for s, _, e in known):
+        if models.score(m[0]) > models.short.get(len(m[0]), threshold) and not any(s < m.end() and m.start() < e for s, _, e in known):
             found.append((m.start(), 3, m.end()))
     return found
 
