@@ -10,8 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (exact_dedup, main_text, mixing, packing, quality_rules, secret_scan, sharding, simhash,
-                          token_counts, toxicity)
+from emporium.llm import (exact_dedup, filter_audit, main_text, mixing, packing, quality_rules, secret_scan, sharding,
+                          simhash, token_alignment, token_counts, toxicity, url_filter)
+from emporium.llm.url_filter import Rule
+
+#: Addresses that the crawl leaves out, and exceptions from them.
+URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
+             Rule("allow", "org", "/fr/")]
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +79,20 @@ def toxicity_ratings(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.rate_toxicity(docs, model)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.audit_filters(filter_audit.document_failures(documents(spark, folder)),
+                                      spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every web page is allowed."""
+    return url_filter.judge_pages(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of every document correspond under a byte-level and a piece vocabulary."""
+    return token_alignment.link_statistics(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"),
+                                           tokenizer_file("piece_bpe_32k.model"))
