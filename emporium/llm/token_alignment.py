@@ -38,8 +38,6 @@ REMEMBERED, MEMORABLE = 300_000, 256
 BATCH_CHARS = 1_000_000
 #: Different links of documents that make up a chunk.
 CHUNK_LINKS = 2_000_000
-#: A link is one number: the first vocabulary's id times this, plus the second's.
-SIDE = 1 << 32
 
 
 class ByteVocabulary:
@@ -77,7 +75,10 @@ class PieceVocabulary:
 
 
 class Aligned(NamedTuple):
-    """One text: tokens of each vocabulary, groups as ``a1,a2|b1;a3|b2,b3``, and one number for each link."""
+    """One text: tokens of each vocabulary, groups as ``a1,a2|b1;a3|b2,b3``, and links.
+
+    A link is one number, with the first vocabulary's id in its upper half and the second's in the lower.
+    """
 
     n_a: int = 0
     n_b: int = 0
@@ -85,6 +86,11 @@ class Aligned(NamedTuple):
     links: np.ndarray = np.empty(0, dtype=np.int64)
 
 
+def ragged(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``begin, begin + 1, ...`` for each pair of a beginning and a count, end to end."""
+    return np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
+
+
 class Aligner:
     """Aligns texts under two vocabularies, ``a`` and ``b``."""
 
@@ -92,58 +98,76 @@ class Aligner:
         self.vocabularies = (ByteVocabulary(vocabulary_json), PieceVocabulary(piece_model))
         self.lengths = [np.array([len(t) for t in v.bytes], dtype=np.int64) for v in self.vocabularies]
         self.spaced = [np.array([t[:1] == b" " for t in v.bytes]) for v in self.vocabularies]
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def align_window(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """Groups and links of two token sequences (32-bit ids) that cover the same bytes."""
-        a, b = (np.frombuffer(ids, dtype=np.uint32) for ids in window)
-        a_ends, b_ends = (np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (a, b)))
-        a, b = a.tolist(), b.tolist()
-        groups, links = [], []
-        i = j = a_from = b_from = 0
-        while i < len(a):
-            links.append(a[i] * SIDE + b[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i += a_end <= b_end
-            j += b_end <= a_end
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                a_from, b_from = i, j
-        return ";".join(groups), np.array(links, dtype=np.int64).tobytes()
-
-    def _windows(self, encoded: list[list[np.ndarray]]) -> tuple[list[tuple[bytes, bytes]], list[int]]:
-        """The windows of texts laid end to end, and where each text's begin."""
-        ids = [np.concatenate(side) for side in encoded]
-        starts = [np.cumsum(lengths[i]) - lengths[i] for lengths, i in zip(self.lengths, ids)]
-        shared = np.intersect1d(*(s[spaced[i]] for s, spaced, i in zip(starts, self.spaced, ids)), assume_unique=True)
-        cut = []
-        for side, start in zip(ids, starts):
-            raw, at = side.tobytes(), [*(np.searchsorted(start, shared) * side.itemsize).tolist(), side.nbytes]
-            cut.append([raw[begin:end] for begin, end in zip(at, at[1:])])
-        text_starts = starts[0][np.cumsum([0, *(len(side) for side in encoded[0][:-1])])]
-        return list(zip(*cut)), [*np.searchsorted(shared, text_starts).tolist(), len(shared)]
+        #: How each id is written inside a group, and as the last of its side.
+        self.written = [np.array([f"{i}{mark}" for mark in marks for i in range(len(v.bytes))], dtype=object)
+                        for v, marks in zip(self.vocabularies, (",|", ",;"))]
+        #: Groups and links of a window by its ids, those of ``a`` before those of ``b``. No two windows have the same
+        #: ids but another border between them, as both sides cover equally many bytes.
+        self.groups: dict[bytes, str] = {}
+        self.links: dict[bytes, bytes] = {}
+
+    def align_windows(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> Iterator[tuple[str, bytes]]:
+        """Groups and links of windows laid end to end; ``counts`` has each window's number of tokens."""
+        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids)]
+        every_end = np.union1d(*ends)
+        link = [i[np.searchsorted(end, every_end)].astype(np.int64) for end, i in zip(ends, ids)]
+        links = (link[0] << 32 | link[1]).tobytes()
+        window_ends = ends[0][np.cumsum(counts[0]) - 1]
+        link_ends = (np.searchsorted(every_end, window_ends, side="right") * 8).tolist()
+        last = [np.isin(end, other, assume_unique=True) for end, other in zip(ends, reversed(ends))]
+        group = [np.cumsum(closes) - closes for closes in last]
+        place = [np.arange(len(group[0])) + np.searchsorted(group[1], group[0]),
+                 np.arange(len(group[1])) + np.searchsorted(group[0], group[1], side="right")]
+        parts = np.empty(len(group[0]) + len(group[1]), dtype=object)
+        for at, table, i, closes in zip(place, self.written, ids, last):
+            parts[at] = table[i + closes * (len(table) // 2)]
+        parts = parts.tolist()
+        part_ends = np.cumsum(counts[0] + counts[1]).tolist()
+        for begin, end, first, after in zip([0, *part_ends], part_ends, [0, *link_ends], link_ends):
+            yield "".join(parts[begin:end])[:-1], links[first:after]
+
+    def _windows(self, ids: list[np.ndarray], begins: list[np.ndarray]) -> list[bytes]:
+        """Key of each window; those not known yet are aligned."""
+        counts = [np.diff(begin, append=len(i)) for begin, i in zip(begins, ids)]
+        both = np.empty(len(ids[0]) + len(ids[1]), dtype=np.uint32)
+        both[np.arange(len(ids[0])) + np.repeat(begins[1], counts[0])] = ids[0]
+        both[np.arange(len(ids[1])) + np.repeat(begins[0] + counts[0], counts[1])] = ids[1]
+        raw, ends = both.tobytes(), (np.cumsum(counts[0] + counts[1]) * 4).tolist()
+        windows = [raw[begin:end] for begin, end in zip([0, *ends], ends)]
+        at = dict(zip(windows, range(len(windows))))
+        new = [w for w in at if w not in self.groups]
+        if new:
+            chosen = np.array([at[w] for w in new])
+            some = [i[ragged(begin[chosen], count[chosen])] for i, begin, count in zip(ids, begins, counts)]
+            for window, (groups, links) in zip(new, self.align_windows(some, [count[chosen] for count in counts])):
+                self.groups[window], self.links[window] = groups, links
+        return windows
 
     def _align_batch(self, texts: list[str]) -> list[Aligned]:
         encoded = [vocabulary.encode(texts) for vocabulary in self.vocabularies]
         out = [Aligned()] * len(texts)
-        whole = []  # a vocabulary may change a text, as with a character that stands for a space
-        for i, text in enumerate(texts):
-            spelt = (" " + text).encode("utf-8", "surrogatepass")
-            if text and all(b"".join(map(v.bytes.__getitem__, ids[i].tolist())) == spelt
-                            for v, ids in zip(self.vocabularies, encoded)):
-                whole.append(i)
+        pieces = self.vocabularies[1].bytes  # this vocabulary may change a text, as with a character that stands for a space
+        whole = [i for i, text in enumerate(texts)
+                 if text and b"".join(map(pieces.__getitem__, encoded[1][i].tolist())) == (" " + text).encode()]
         if not whole:
             return out
         encoded = [[side[i] for i in whole] for side in encoded]
-        windows, begins = self._windows(encoded)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = {w: self.align_window(w) for w in set(windows) - self.known.keys()}
-        found = [self.known.get(w) or new[w] for w in windows]
-        self.known.update((w, aligned) for w, aligned in new.items() if len(w[0]) + len(w[1]) <= MEMORABLE)
-        for i, a, b, begin, end in zip(whole, *encoded, begins, begins[1:]):
-            groups, links = zip(*found[begin:end])
-            out[i] = Aligned(len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), dtype=np.int64))
+        ids = [np.concatenate(side) for side in encoded]
+        starts = [np.cumsum(lengths[i]) - lengths[i] for lengths, i in zip(self.lengths, ids)]
+        shared = np.intersect1d(*(s[spaced[i]] for s, spaced, i in zip(starts, self.spaced, ids)), assume_unique=True)
+        if len(self.groups) > REMEMBERED:
+            self.groups.clear()
+            self.links.clear()
+        windows = self._windows(ids, [np.searchsorted(start, shared) for start in starts])
+        text_starts = starts[0][np.cumsum([0, *(len(side) for side in encoded[0][:-1])])]
+        cuts = [*np.searchsorted(shared, text_starts).tolist(), len(shared)]
+        for i, a, b, begin, end in zip(whole, *encoded, cuts, cuts[1:]):
+            own = windows[begin:end]
+            out[i] = Aligned(len(a), len(b), ";".join(map(self.groups.__getitem__, own)),
+                             np.frombuffer(b"".join(map(self.links.__getitem__, own)), dtype=np.int64))
+        for window in windows:
+            if len(window) > MEMORABLE and window in self.groups:
+                del self.groups[window], self.links[window]
         return out
 
     def align(self, texts: list[str | None]) -> Iterator[Aligned]:
