@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.common import map_batches, staged
+from emporium.llm.common import map_batches, ragged, staged
 from emporium.llm.token_counts import PRE_TOKENS, byte_characters
 
 #: Windows that a worker remembers before it starts afresh, and the longest one, in bytes of ids, that it remembers.
@@ -86,11 +86,6 @@ class Aligned(NamedTuple):
     links: np.ndarray = np.empty(0, dtype=np.int64)
 
 
-def ragged(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``begin, begin + 1, ...`` for each pair of a beginning and a count, end to end."""
-    return np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
-
-
 class Aligner:
     """Aligns texts under two vocabularies, ``a`` and ``b``."""
 
