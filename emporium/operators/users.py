@@ -46,6 +46,13 @@ def registration_error(forename: Column, surname: Column, email: Column, passwor
             .when(password_length < 8, "Invalid password."))
 
 
+def login_form_error(email: Column, credential_digest: Column) -> Column:
+    """Stateless checks of a login, first failure wins."""
+    return (F.when(_missing(email), "Field email is missing.")
+            .when(_missing(credential_digest), "Field password is missing.")
+            .when(~F.coalesce(is_valid_email(email), F.lit(False)), "Invalid email."))
+
+
 def registrations(requests: DataFrame) -> DataFrame:
     regs = dedupe_user_requests(requests.where(F.col("kind").isin(*REGISTRATION_ROLES)))
     return regs.withColumn("error", registration_error(F.col("forename"), F.col("surname"),
@@ -103,9 +110,7 @@ def classify_logins(requests: DataFrame, users: DataFrame, user_roles: DataFrame
     """
     logins = requests.where(F.col("kind") == "login")
     logins = dedupe_user_requests(logins) if deduplicate else logins
-    form_error = (F.when(_missing(F.col("email")), "Field email is missing.")
-                  .when(_missing(F.col("credential_digest")), "Field password is missing.")
-                  .when(~F.coalesce(is_valid_email(F.col("email")), F.lit(False)), "Invalid email."))
+    form_error = login_form_error(F.col("email"), F.col("credential_digest"))
     key, spread = _spread_key(F.when(form_error.isNull(), text_key("email")), "seq")
     left = logins.withColumn("_form_error", form_error).withColumn("_key", key).withColumn("_spread", spread)
     accounts = users.select(text_key("email").alias("_key"), "credential_digest", "user_id") \

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emporium.operators import accounts
 from emporium.operators import users as ops
 from emporium.session import work_folder
+from emporium.sources.progress import finish_run, read_progress
 from emporium.sources.snapshots import write_added, write_snapshot
 from emporium.sources.tables import read_table
 
@@ -64,6 +67,39 @@ def delete_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return outcomes
 
 
+def user_service_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None, up_to: int | None = None) -> DataFrame:
+    """Settle the whole user-service log in arrival order, each request against the accounts that earlier ones left.
+
+    Writes the users and role links left at the end and the quarantine of
+    rejected registrations under ``output_dir``. A later run into the same folder
+    starts from these accounts and takes only requests after the last ``seq``
+    settled. ``up_to`` ends a run at that ``seq``. Returns the run's outcomes.
+    """
+    root = output_dir or work_folder(spark, "user_service_replay")
+    before = read_progress(spark, root, "user_requests")
+    users = before.newest(read_table(spark, data_dir, "users"), "users")
+    user_roles = before.newest(read_table(spark, data_dir, "user_roles"), "user_roles")
+    roles = read_table(spark, data_dir, "roles")
+    requests = read_table(spark, data_dir, "user_requests")
+    if before.position is not None:
+        requests = requests.where(F.col("seq") > int(before.position))
+    if up_to is not None:
+        requests = requests.where(F.col("seq") <= up_to)
+    last_id = max(users.agg(F.max("user_id")).first()[0] or 0, before.counters.get("last_user_id", 0))
+    replay = accounts.replay_requests(requests, users, user_roles, roles, last_id)
+    outcomes = spark.read.parquet(write_snapshot(replay.outcomes, root, "replay_outcomes"))
+    new_users = spark.read.parquet(write_snapshot(replay.new_users, root, "replay_new_users"))
+    kept_users, kept_links = accounts.accounts_after(outcomes, new_users, users, user_roles, roles)
+    folders = {"users": write_snapshot(kept_users, root, "users"),
+               "user_roles": write_snapshot(kept_links, root, "user_roles")}
+    write_snapshot(outcomes.where("kind like 'register%' and error is not null")
+                   .select("seq", "received_at", "kind", "email", "error"), root, "registration_quarantine")
+    reached = outcomes.agg(F.max("seq"), F.max(F.when(F.col("kind").like("register%"), F.col("user_id")))).first()
+    if reached[0] is not None:
+        finish_run(spark, root, "user_requests", str(reached[0]), folders, {"last_user_id": reached[1] or last_id})
+    return outcomes.select("seq", "kind", "error", "user_id", "role")
+
+
 def users_with_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user with the role of its lowest existing role id."""
     return ops.users_with_role(read_table(spark, data_dir, "users"),
