@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,8 @@ from emporium.functions.text import (csv_field, csv_raw_fields, like_contains_pa
                                      strip_trailing_cr, text_key)
 from emporium.operators.numbering import with_row_numbers
 
-UNDECIDED, ACCEPTED, REJECTED = "undecided", "accepted", "rejected"
+#: Rows of undecided files from which on one task settles them faster than a turn over all executors.
+FEW_ROWS = 50_000
 
 _log = logging.getLogger(__name__)
 
@@ -102,56 +105,51 @@ def first_error_per_file(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- import
 
-def _blocked_by_accepted(contested: DataFrame, status: DataFrame) -> DataFrame:
-    """(file, blocked): whether an earlier accepted file shares one of its keys."""
-    accepted = contested.join(status.where(F.col("state") == ACCEPTED).select("file"), "file")
-    first = accepted.groupBy("name_key").agg(F.min("file").alias("first_accepted"))
-    return contested.join(first, "name_key").groupBy("file").agg(
-        F.bool_or(F.col("first_accepted") < F.col("file")).alias("blocked"))
+def _settle_in_order(rows: list[tuple[str, str]]) -> list[str]:
+    """The accepted files of a few ``(file, name_key)`` rows, one file after the other."""
+    taken: set[str] = set()
+    accepted = []
+    for file, keys in groupby(sorted(rows), key=lambda row: row[0]):
+        keys = {key for _, key in keys}
+        if taken.isdisjoint(keys):
+            taken |= keys
+            accepted.append(file)
+    return accepted
 
 
-def settle_contested_files(membership: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def settle_contested_files(membership: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
     """Decide which files are accepted when processed in path order.
 
     ``membership`` holds distinct ``(name_key, file)`` of files that pass every
-    check on their own. A file is accepted when no earlier accepted file
-    shares a name key with it. Files sharing no key with any other file are
-    accepted at once; the rest are settled in rounds. In each round a file
-    that is the earliest not-yet-rejected file for every one of its keys is
-    accepted, and then every undecided file sharing a key with an earlier
-    accepted file is rejected. The earliest undecided file is always decided,
-    so the loop ends; real uploads need a round or two. Each round only
-    touches the contested keys (never pairs of files) and is checkpointed.
+    check on their own. A file is accepted when no earlier accepted file shares
+    a name key with it. Files sharing no key with any other file are accepted at
+    once. The rest are settled in turns: a file that comes first for every one
+    of its keys is accepted, and all others with such a key are rejected. Each
+    turn carries only what is still undecided, never pairs of files, and is
+    stored in the checkpoint folder. The first undecided file is always decided,
+    so this ends. Once ``few_rows`` rows or fewer are left, as at the end of a long
+    chain of files, they are settled one after the other on the driver.
     Returns (file, accepted).
     """
     key_files = membership.groupBy("name_key").agg(F.count(F.lit(1)).alias("_files"))
     contested_keys = key_files.where(F.col("_files") >= 2).select("name_key")
-    files = membership.select("file").distinct()
-    if contested_keys.limit(1).count() == 0:
-        return files.select("file", F.lit(True).alias("accepted"))
-    contested = membership.join(contested_keys, "name_key").checkpoint()
-    status = (contested.select("file").distinct()
-              .withColumn("state", F.lit(UNDECIDED)).checkpoint())
-    rounds = 0
-    while status.where(F.col("state") == UNDECIDED).limit(1).count() > 0:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError("catalog files did not settle")
-        live = contested.join(status.where(F.col("state") != REJECTED), "file")
-        first_live = live.groupBy("name_key").agg(F.min("file").alias("first_live"))
-        leads = contested.join(first_live, "name_key").groupBy("file").agg(
-            F.bool_and(F.col("first_live") == F.col("file")).alias("leads"))
-        accepted_now = (status.join(leads, "file", "left")
-                        .select("file", F.when((F.col("state") == UNDECIDED) & F.col("leads"), F.lit(ACCEPTED))
-                                .otherwise(F.col("state")).alias("state")))
-        blocked = _blocked_by_accepted(contested, accepted_now)
-        state = F.when((F.col("state") == UNDECIDED) & F.coalesce(F.col("blocked"), F.lit(False)),
-                       F.lit(REJECTED)).otherwise(F.col("state"))
-        status = accepted_now.join(blocked, "file", "left").select("file", state.alias("state")).checkpoint()
-    _log.info("settled contested catalog files in %d rounds", rounds)
-    uncontested = files.join(status, "file", "left_anti")
-    return (uncontested.select("file", F.lit(True).alias("accepted"))
-            .unionByName(status.select("file", (F.col("state") == ACCEPTED).alias("accepted"))))
+    undecided = membership.join(contested_keys, "name_key").select("file", "name_key").checkpoint()
+    contested = undecided.select("file").distinct()
+    accepted, turns = [], 0
+    while undecided.count() > few_rows:
+        turns += 1
+        first = undecided.groupBy("name_key").agg(F.min("file").alias("first"))
+        leads = (undecided.join(first, "name_key").groupBy("file").agg(F.bool_and(F.col("first") == F.col("file")).alias("leads"))
+                 .where("leads").select("file").checkpoint())
+        accepted.append(leads)
+        gone = undecided.join(undecided.join(leads, "file", "left_semi").select("name_key"), "name_key", "left_semi").select("file")
+        undecided = undecided.join(gone.distinct(), "file", "left_anti").checkpoint()
+    rest = [(file,) for file in _settle_in_order([tuple(row) for row in undecided.collect()])]
+    winners = reduce(DataFrame.unionByName, accepted, membership.sparkSession.createDataFrame(rest, "file string"))
+    _log.info("settled contested catalog files in %d turns and %d files at the end", turns, len(rest))
+    settled = contested.join(winners.withColumn("accepted", F.lit(True)), "file", "left")
+    return (membership.select("file").distinct().join(contested, "file", "left_anti").withColumn("accepted", F.lit(True))
+            .unionByName(settled.select("file", F.coalesce("accepted", F.lit(False)).alias("accepted"))))
 
 
 @dataclass

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from emporium.functions.identifiers import is_valid_address, normalize_address
 from emporium.operators.numbering import with_row_numbers
 
+#: Session setting: Python's JSON reader keeps the last of repeated keys; the same for bodies here.
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 #: The largest price an order can have.
 MAX_PRICE = "99999999999999.9999"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]

@@ -8,6 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from emporium.operators.catalog import settle_contested_files
 from emporium.plans import catalog as plans
 from tests.helpers import assert_same_rows
 
@@ -124,16 +125,23 @@ def test_tokens_keep_empty_and_repeats(spark, folder):
     assert got == want
 
 
-def test_settling_chains_of_shared_names(spark):
-    from emporium.operators.catalog import settle_contested_files
+@pytest.mark.parametrize("few_rows", [0, 4, 50_000])
+def test_settling_chains_of_shared_names(spark, few_rows):
     # f1-f2 share a, f2-f3 share b, f3-f4 share c, f5 alone, f4-f6 share d
     pairs = [("a", "f1"), ("a", "f2"), ("b", "f2"), ("b", "f3"), ("c", "f3"), ("c", "f4"),
              ("e", "f5"), ("d", "f4"), ("d", "f6")]
     membership = spark.createDataFrame(pairs, "name_key string, file string")
-    got = {r.file: r.accepted for r in settle_contested_files(membership).collect()}
+    got = {r.file: r.accepted for r in settle_contested_files(membership, few_rows).collect()}
     assert got == {"f1": True, "f2": False, "f3": True, "f4": False, "f5": True, "f6": True}
 
 
+def test_settling_a_long_chain(spark):
+    pairs = [(f"k{i + n}", f"f{i:04}") for i in range(400) for n in (0, 1)]
+    membership = spark.createDataFrame(pairs, "name_key string, file string")
+    got = {r.file: r.accepted for r in settle_contested_files(membership).collect()}
+    assert got == {f"f{i:04}": i % 2 == 0 for i in range(400)}
+
+
 @pytest.mark.parametrize("name", ["PRODUCTS_WITH_CATEGORIES", "PRODUCT_CATEGORY_LISTS",
                                   "SEARCH_CATALOG_PRODUCTS", "SEARCH_CATALOG_CATEGORIES"])
 def test_views_match_sql(spark, small_dir, odd_dir, name):
