@@ -7,10 +7,11 @@ de-duplicating shuffle moves as little as possible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.money import wei_to_ether
+from emporium.operators.running import with_running_totals
 
 
 def unique_blocks(blocks: DataFrame, *columns: str) -> DataFrame:
@@ -44,6 +45,26 @@ def net_flows(blocks: DataFrame) -> DataFrame:
                          wei_to_ether(F.col("received_wei") - F.col("sent_wei")).alias("net_ether"))
 
 
+def account_balances(blocks: DataFrame) -> DataFrame:
+    """``address, block_number, tx_index, change_wei, balance_wei``: what each account holds after each transaction.
+
+    One row per transaction and account taking part; every account starts at 0.
+    A transfer to oneself changes nothing, and a null value counts as 0.
+    """
+    value = F.coalesce("value_wei", F.lit(0)).cast("decimal(38,0)")
+
+    def leg(address: str, change: Column) -> Column:
+        return F.struct(F.col(address).alias("address"), change.cast("decimal(38,0)").alias("change_wei"))
+
+    legs = (F.when(F.col("sender") == F.col("recipient"), F.array(leg("sender", value - value)))
+            .otherwise(F.array(leg("sender", -value), leg("recipient", value))))
+    changes = (transactions(blocks).where("tx_index is not null").select("block_number", "tx_index", F.explode(legs).alias("leg"))
+               .select("leg.address", "block_number", "tx_index", "leg.change_wei")
+               .where("address is not null"))
+    running = with_running_totals(changes, ["address"], ["block_number", "tx_index"], {"balance_wei": F.col("change_wei")})
+    return running.withColumn("balance_wei", F.col("balance_wei").cast("decimal(38,0)"))
+
+
 def daily_volume(blocks: DataFrame) -> DataFrame:
     """Per day: blocks, empty blocks, transactions and wei moved."""
     per_block = unique_blocks(blocks, "mined_at", "transactions").select(

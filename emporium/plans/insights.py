@@ -23,6 +23,11 @@ def address_net_flows_ether(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.net_flows(read_table(spark, data_dir, "ledger_blocks"))
 
 
+def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every account on the payment chain holds after each of its transactions."""
+    return ledger.account_balances(read_table(spark, data_dir, "ledger_blocks"))
+
+
 def ledger_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks, empty blocks, transactions and wei moved per day."""
     return ledger.daily_volume(read_table(spark, data_dir, "ledger_blocks"))
@@ -162,3 +167,17 @@ UNION SELECT 'roles', 'too_long', CAST(role_id AS VARCHAR) FROM roles WHERE leng
 """
 
 ORDERS_SNAPSHOT_LOAD_SQL = "SELECT * FROM shop_orders"
+
+ACCOUNT_BALANCES_SQL = """
+WITH b AS (SELECT DISTINCT number, transactions FROM ledger_blocks),
+t AS (SELECT number, CAST(unnest(range(len(transactions))) AS INT) AS tx_index, unnest(transactions) AS tx FROM b),
+legs AS (
+  SELECT tx.sender AS address, number, tx_index,
+         CASE WHEN tx.sender = tx.recipient THEN 0 ELSE -CAST(COALESCE(tx.value, 0) AS HUGEINT) END AS change FROM t
+  UNION ALL
+  SELECT tx.recipient, number, tx_index, CAST(COALESCE(tx.value, 0) AS HUGEINT) FROM t WHERE tx.sender IS DISTINCT FROM tx.recipient
+)
+SELECT address, number AS block_number, tx_index, CAST(change AS DECIMAL(38,0)) AS change_wei,
+       CAST(SUM(change) OVER (PARTITION BY address ORDER BY number, tx_index) AS DECIMAL(38,0)) AS balance_wei
+FROM legs WHERE address IS NOT NULL
+"""

@@ -50,6 +50,11 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("forename", _S), ("surname", _S), ("email", _S),
                              ("password_length", T.IntegerType()),
                              ("credential_digest", _S)),
+    "catalog_drafts": _schema(("draft_id", _L), ("name", _S), ("product_id", _L), ("category", _S)),
+    "search_requests": _schema(("seq", _L), ("received_at", _TS), ("customer_email", _S), ("name_term", _S),
+                               ("category_term", _S)),
+    "table_changes": _schema(("change_id", _L), ("table_name", _S), ("operation", _S), ("line_id", _L), ("order_id", _L),
+                             ("product_id", _L), ("quantity", _L), ("status", _S)),
     "ledger_blocks": _schema(("number", _L), ("mined_at", _TS), ("miner", _S),
                              ("transactions", T.ArrayType(TRANSACTION, True))),
 }
