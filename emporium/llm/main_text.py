@@ -11,7 +11,7 @@ cheapest labelling; the blocks on the content side are the main text.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import defaultdict, deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from emporium.llm.common import map_batches
 
-#: Comments, declarations, elements whose content is never text, and tags with quoted attributes.
+#: Comments, declarations, elements whose content is never text, and tags with quoted attributes. An unclosed tag ends at the
+#: next "<", so that broken pages are still read in one pass.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b(?>[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b(?>[^<>\"']|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?>[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S | re.I)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 NAMING = frozenset({"class", "id", "role", "aria-label"})
 NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
@@ -132,6 +133,7 @@ def _opened(tag: str, attributes: str, inside: Element) -> Element:
 def read_blocks(html: str) -> list[Block]:
     """The page's non-empty text blocks in order, each with the element that holds it."""
     top = element = Element("", 0.0, 0)
+    open_elements: defaultdict[str, list[Element]] = defaultdict(list)
     block, in_link, at = Block(top), 0, 0
     blocks = [block]
 
@@ -147,10 +149,19 @@ def read_blocks(html: str) -> list[Block]:
 
     def enclosing(tag: str) -> Element:
         """The innermost open element of this kind, or ``top``."""
-        match = element
-        while match is not top and match.tag != tag:
-            match = match.parent
-        return match
+        return open_elements[tag][-1] if open_elements[tag] else top
+
+    def opened(tag: str, attributes: str) -> Element:
+        open_elements[tag].append(_opened(tag, attributes, element))
+        return open_elements[tag][-1]
+
+    def closed(outer: Element) -> Element:
+        """``outer``, once everything inside it is closed."""
+        inner = element
+        while inner is not outer:
+            open_elements[inner.tag].pop()
+            inner = inner.parent
+        return outer
 
     for token in TOKEN.finditer(html):
         add(html[at:token.start()])
@@ -171,9 +182,9 @@ def read_blocks(html: str) -> list[Block]:
                 if same.nested:
                     same.nested -= 1
                 elif same is not top:  # the text around it goes on
-                    element, block = same.parent, same.around
+                    element, block = closed(same.parent), same.around
             elif token[4] and _evidence(tag, token[4], element) < 0:
-                element = _opened(tag, token[4], element)
+                element = opened(tag, token[4])
                 element.around, element.in_inline = block, True
                 block = start(element)
             elif same is not top:
@@ -181,7 +192,7 @@ def read_blocks(html: str) -> list[Block]:
         elif closing:
             match = enclosing(tag)
             if match is not top:
-                element = match.parent
+                element = closed(match.parent)
                 block = start(element)
         else:
             while True:
@@ -190,9 +201,9 @@ def read_blocks(html: str) -> list[Block]:
                     holder = holder.parent
                 if tag not in CLOSES.get(holder.tag, ()):
                     break
-                element = holder.parent
+                element = closed(holder.parent)
             if tag not in VOID:
-                element = _opened(tag, token[4], element)
+                element = opened(tag, token[4])
             block = start(element)
     add(html[at:])
     return [b for b in blocks if any(part and not part.isspace() for part in b.parts)]
@@ -229,44 +240,52 @@ def minimum_cut(gains: list[float], ties: dict[tuple[int, int], float]) -> list[
         room[a][b] = room[a].get(b, 0.0) + capacity
         room[b][a] = room[b].get(a, 0.0) + capacity
     left = list(gains)
-    while True:
-        came = {i: i for i, gain in enumerate(left) if gain > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            node = queue.popleft()
-            for other, capacity in room[node].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = node
-                    if left[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:  # what the source still reaches is its side; an undecided rest is not content
-            return [i in came for i in range(len(gains))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[b][a] for a, b in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in zip(path, path[1:]):
-            room[b][a] -= flow
-            room[a][b] += flow
+    content: set[int] = set()  # what a source reaches that no longer reaches the sink; no later path leads through it
+    for source in range(len(gains)):
+        while left[source] > 1e-9 and source not in content:
+            came, queue, end = {source: source}, deque([source]), None
+            while queue and end is None:
+                node = queue.popleft()
+                for other, capacity in room[node].items():
+                    if capacity > 1e-9 and other not in came and other not in content:
+                        came[other] = node
+                        if left[other] < -1e-9:
+                            end = other
+                            break
+                        queue.append(other)
+            if end is None:
+                content.update(came)
+                break
+            path = [end]
+            while path[-1] != source:
+                path.append(came[path[-1]])
+            flow = min(left[source], -left[end], *(room[b][a] for a, b in zip(path, path[1:])))
+            left[source] -= flow
+            left[end] += flow
+            for a, b in zip(path, path[1:]):
+                room[b][a] -= flow
+                room[a][b] += flow
+    return [i in content for i in range(len(gains))]  # an undecided rest is not content
 
 
 def extract(html: str | None) -> str:
     """The page's main text: content blocks joined by an empty line."""
     read = [(block, text) for block in read_blocks(html or "") if (text := block.text())]
     gains = [content_evidence(block, text) for block, text in read]
-    ties: dict[tuple[int, int], float] = {}
+    linked = [min(1.0, block.linked / len(text)) for block, text in read]
+    ties: defaultdict[tuple[int, int], float] = defaultdict(float)
     last_under: dict[int, int] = {}
+
+    def tie(a: int, b: int, capacity: float) -> None:
+        """Blocks hold together less the more their shares of link text differ."""
+        ties[a, b] += capacity * (1.0 - abs(linked[a] - linked[b]))
+
     for i, (block, _) in enumerate(read):
         if i:
-            ties[i - 1, i] = NEXT_TIE / (1 + _tree_distance(read[i - 1][0].element, block.element))
+            tie(i - 1, i, NEXT_TIE / (1 + _tree_distance(read[i - 1][0].element, block.element)))
         parent = id(block.element.parent or block.element)
         if parent in last_under:
-            pair = (last_under[parent], i)
-            ties[pair] = ties.get(pair, 0.0) + PARENT_TIE
+            tie(last_under[parent], i, PARENT_TIE)
         last_under[parent] = i
     return "\n\n".join(text for (_, text), content in zip(read, minimum_cut(gains, ties)) if content)
 
@@ -276,6 +295,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     Returns ``page_id, url, text, n_chars``, one row per input row (null and
     repeated ids included). A null, empty or text-free page has an empty text.
+    Very long pages are read whole, in time about proportional to their length.
     Unclosed and misnested tags are read as browsers do for paragraphs, list
     items and table cells. Other columns are not read.
     """
