@@ -63,8 +63,12 @@ def choose_shrinkage(series: DataFrame, months: int, choices: list[Shrinkage] =
     tested = range(max(1, months - TEST_MONTHS), months)
     if not tested:
         return Shrinkage()
-    sums = {(m, decay): weighted_mean(m, decay) for m in tested for decay in {c.decay for c in choices}}
-    known = {m: F.exists(F.slice("units", 1, m), lambda u: u > 0) for m in tested}
+    decays = sorted({c.decay for c in choices})
+    months_of = {(m, decay): weighted_mean(m, decay) for m in tested for decay in decays}
+    series = series.select("units", *(F.exists(F.slice("units", 1, m), lambda u: u > 0).alias(f"known {m}") for m in tested),
+                           *(total.alias(f"{m} {decay}") for (m, decay), (total, _) in months_of.items())).checkpoint()
+    known = {m: F.col(f"known {m}") for m in tested}
+    sums = {key: (F.col(f"`{key[0]} {key[1]}`"), count) for key, (_, count) in months_of.items()}
     means = series.agg(*(F.avg(F.when(known[m], total / count)).alias(f"{m} {decay}") for (m, decay), (total, count) in sums.items())).first()
     errors = []
     for i, choice in enumerate(choices):
