@@ -7,7 +7,7 @@ from emporium.session import build_session
 
 TABLES = ["products", "product_categories", "roles", "users", "user_roles", "shop_orders",
           "order_lines", "catalog_lines", "order_requests", "order_actions", "user_requests",
-          "ledger_blocks", "catalog_uploads"]
+          "ledger_blocks", "catalog_uploads", "catalog_drafts", "search_requests", "table_changes"]
 
 
 def data_root() -> str:
