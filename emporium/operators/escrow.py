@@ -23,7 +23,7 @@ action's verdict and the state around it then follow from comparing its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.identifiers import (ZERO_ADDRESS, canonical_account, is_valid_address,
@@ -284,6 +284,45 @@ def delivery_lead_times(stones: DataFrame, orders: DataFrame) -> DataFrame:
                          hours.alias("hours_to_confirm"))
 
 
+def daily_position(stones: DataFrame, orders: DataFrame) -> DataFrame:
+    """``day, created, pending, complete, held_wei`` at the end of every day, days without events included.
+
+    Each order adds and takes away its share on the days on which it changes;
+    these changes are summed per day and then over the days, of which there are
+    only as many as the calendar has. An action takes effect when it was sent,
+    but not before its order exists.
+    """
+    created = F.to_date("created_at")
+    days = stones.join(orders.select("order_id", "created_at"), "order_id").select(
+        "due", created.alias("created"), *(F.greatest(created, F.when(F.col(at).isNotNull(), F.to_date(at))).alias(name)
+                                           for at, name in (("paid_at", "paid"), ("picked_at", "picked"), ("confirmed_at", "done"))),
+        *(F.col(at).isNotNull().alias(f"is_{name}") for at, name in (("paid_at", "paid"), ("picked_at", "picked"), ("confirmed_at", "done"))))
+    travels = F.col("is_picked") & (~F.col("is_done") | (F.col("picked") < F.col("done")))
+    held = F.col("is_paid") & (~F.col("is_done") | (F.col("paid") < F.col("done")))
+
+    def change(day: str, created: Column, pending: Column, complete: Column, money: Column) -> Column:
+        return F.struct(F.col(day).alias("day"), *(c.cast("bigint").alias(n) for c, n in
+                                                   ((created, "created"), (pending, "pending"), (complete, "complete"))),
+                        money.cast("decimal(38,0)").alias("held_wei"))
+
+    none, one, due = F.lit(0), F.lit(1), F.col("due")
+    changes = F.explode(F.array(
+        change("created", one, none, none, none),
+        F.when(F.col("is_paid"), change("paid", none, none, none, F.when(held, due).otherwise(0))),
+        F.when(F.col("is_picked"), change("picked", F.when(travels, -1).otherwise(0), F.when(travels, 1).otherwise(0), none, none)),
+        F.when(F.col("is_done"), change("done", F.when(travels, 0).otherwise(-1), F.when(travels, -1).otherwise(0), one,
+                                        F.when(held, -due).otherwise(0)))))
+    names = ["created", "pending", "complete", "held_wei"]
+    daily = (days.select(changes.alias("x")).where("x is not null").select("x.*").groupBy("day")
+             .agg(*(F.sum(n).alias(n) for n in names)))
+    calendar = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kinds = dict.fromkeys(names[:3], "bigint") | {"held_wei": "decimal(38,0)"}
+    return calendar.join(daily, "day", "left").select("day", *(
+        F.coalesce(F.sum(n).over(so_far), F.lit(0)).cast(kind).alias(n) for n, kind in kinds.items()))
+
+
 def monthly_funnel(stones: DataFrame, orders: DataFrame) -> DataFrame:
     """Per calendar month of order creation: orders, and how many the log saw
     paid (or owing nothing), picked up and delivered."""

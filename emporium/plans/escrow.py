@@ -87,6 +87,12 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.delivery_lead_times(ops.milestones(actions, orders), orders)
 
 
+def escrow_daily_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At the end of every day, how many orders wait, travel and are delivered, and the money that the escrow holds."""
+    actions, orders = _inputs(spark, data_dir)
+    return ops.daily_position(ops.milestones(actions, orders), orders)
+
+
 def request_log_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the action log with one row per seq as a table and return it."""
     actions = read_table(spark, data_dir, "order_actions")

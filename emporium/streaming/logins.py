@@ -5,12 +5,17 @@ redelivered rows are dropped within the watermark, and failures are counted
 per lower-cased email and hourly window. The watermark closes an hour (and
 frees its state) once rows an hour newer have arrived; the sink keeps the
 latest count of every (hour, email) and alerts from five failures on.
+
+A login that arrives later than ``lateness`` behind the newest one is not
+counted any more. :func:`late_logins` says how many there were, so that the
+lateness can be raised.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from emporium.functions.text import text_key
 from emporium.functions.timefmt import as_utc_instant, hour_start
@@ -47,16 +52,23 @@ class FailureCountSink:
 
 def start_login_alerts(requests: DataFrame, users: DataFrame, user_roles: DataFrame, roles: DataFrame,
                        output_dir: str, checkpoint_dir: str, available_now: bool = True,
-                       partitions: int | None = None):
+                       partitions: int | None = None, lateness: str = "1 hour"):
+    """Start the alerts; ``lateness`` is how far behind the newest login others may arrive and still count."""
     spark = requests.sparkSession
     use_rocksdb_state(spark)
     with query_partitions(spark, partitions):
-        writer = (failure_counts(requests, users, user_roles, roles).writeStream.outputMode("update")
+        writer = (failure_counts(requests, users, user_roles, roles, lateness).writeStream.outputMode("update")
                   .foreachBatch(FailureCountSink(output_dir)).option("checkpointLocation", checkpoint_dir))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
 
+def late_logins(query: StreamingQuery) -> int:
+    """Logins that recent micro-batches of a running or ended query left out because they came too late."""
+    return sum(step.numRowsDroppedByWatermark for progress in query.recentProgress for step in progress.stateOperators
+               if step.operatorName.startswith("dedupe"))
+
+
 def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The newest failure count of every (hour, email) written so far."""
     counts = read_epochs(spark, output_dir, "counts", _COUNTS)

@@ -1,12 +1,16 @@
 """Escrow jobs against a plain sequential simulation of the contract rules."""
 
+import datetime
 import decimal
 import math
+import os
 
 import pyarrow.parquet as pq
 import pytest
 
+from emporium.operators import escrow as escrow_ops
 from emporium.plans import escrow as plans
+from emporium.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
 ZERO = "0x" + "0" * 40
@@ -252,3 +256,22 @@ def test_funnel_and_rejections_match_simulation(spark, case):
             counts[key] = counts.get(key, 0) + 1
     got_counts = {(r.action, r.error): r.actions for r in plans.action_rejection_counts(spark, folder).collect()}
     assert got_counts == counts
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_daily_position_equals_a_count_per_day(spark, sf):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    actions, orders = read_table(spark, folder, "order_actions"), read_table(spark, folder, "shop_orders")
+    stones = escrow_ops.milestones(actions, orders).join(orders.select("order_id", "created_at"), "order_id").collect()
+    got = plans.escrow_daily_position(spark, folder).orderBy("day").collect()
+    times = [t for r in stones for t in (r.created_at, r.paid_at, r.picked_at, r.confirmed_at) if t]
+    first, last = min(r.created_at for r in stones).date(), max(times).date()
+    assert [r.day for r in got] == [first + datetime.timedelta(n) for n in range((last - first).days + 1)]
+    for row in got:
+        def by_now(time):
+            return time is not None and time.date() <= row.day
+        there = [r for r in stones if by_now(r.created_at)]
+        done = [r for r in there if by_now(r.confirmed_at)]
+        travelling = [r for r in there if by_now(r.picked_at) and not by_now(r.confirmed_at)]
+        held = sum(r.due for r in there if by_now(r.paid_at) and not by_now(r.confirmed_at))
+        assert tuple(row)[1:] == (len(there) - len(done) - len(travelling), len(travelling), len(done), held)
