@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emporium.llm.common import ragged, staged
+from emporium.llm.common import numbered, ragged
 from emporium.llm.token_counts import byte_characters
 
 GROUP_PIECES = 20_000
@@ -199,22 +198,22 @@ def vector_best_fit(lengths: np.ndarray, room: Capacities) -> tuple[np.ndarray,
 
 
 def pack(pieces: DataFrame, room: Capacities = Capacities(), group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``doc_id, piece, start, length, ids_crc32``.
+    """Add ``sequence_id`` and ``offset`` to ``row_number, doc_id, piece, start, length, ids_crc32``.
 
-    ``pieces`` should be a stored table: rows are dealt into groups by their
-    place in it, so equal or null ids never gather in one group.
+    ``row_number`` is unique. Pieces are dealt into groups by it, so equal or
+    null ids never gather in one group.
     """
     groups = -(-pieces.count() // group_pieces) or 1
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    columns = ["row_number", "doc_id", "piece", "start", "length", "ids_crc32"]
 
-    def per_group(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def per_group(key, rows):
         rows = rows.sort_values(["length", "doc_id", "piece", "ids_crc32"], ascending=[False, True, True, True])
         sequence, offset = vector_best_fit(rows["length"].to_numpy(), room)
         return rows[columns].assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
 
-    dealt = pieces.select(*columns, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("deal"))
+    dealt = pieces.select(*columns, F.pmod(F.xxhash64("row_number"), F.lit(groups)).alias("deal"))
     return dealt.groupBy("deal").applyInPandas(
-        per_group, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        per_group, "row_number long, doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, room: Capacities = Capacities(), id_col: str = "doc_id",
@@ -226,13 +225,20 @@ def pack_documents(docs: DataFrame, vocabulary: str, room: Capacities = Capaciti
     other is. Rows with null or repeated ids are packed one by one like any
     other, a null text as its end token alone. Other columns are not read.
     """
-    pieces = cut_pieces(docs, vocabulary, room.tokens, id_col, text_col, with_ids=False)
-    return pack(staged(pieces, "packing"), room)
+    pieces, _ = numbered(cut_pieces(docs, vocabulary, room.tokens, id_col, text_col, with_ids=False), "packing")
+    return pack(pieces, room).drop("row_number")
 
 
-def write_sequences(pieces: DataFrame, packed: DataFrame, path: str) -> None:
-    """Write each sequence's token ids, joining ``packed`` to ``pieces`` with their ``ids``; ids must be unique."""
-    (packed.select("doc_id", "piece", "sequence_id", "offset").join(pieces, ["doc_id", "piece"])
+def write_sequences(docs: DataFrame, vocabulary: str, path: str, room: Capacities = Capacities(), id_col: str = "doc_id",
+                    text_col: str = "text") -> None:
+    """Pack ``docs`` and write each sequence's token ids to ``path`` as ``sequence_id, ids``, ready for training.
+
+    The same cases are defined as in :func:`pack_documents`. A sequence has as
+    many pieces as ``room.documents`` at most, which are joined in one row.
+    """
+    pieces, number = numbered(cut_pieces(docs, vocabulary, room.tokens, id_col, text_col), "packing")
+    places = pack(pieces, room).select(number, "sequence_id", "offset")
+    (places.join(pieces.select(number, "ids"), number)
      .groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-     .select("sequence_id", F.expr("aggregate(parts, cast('' as binary), (a, p) -> concat(a, p.ids))").alias("ids"))
+     .select("sequence_id", F.unhex(F.array_join(F.transform("parts", lambda part: F.hex(part["ids"])), "")).alias("ids"))
      .write.parquet(path))

@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.common import numbered, unused_name
 from emporium.operators.numbering import with_row_numbers
 
 ROUNDS = 6
@@ -43,10 +44,11 @@ def permuted(number: Column, n: int, seed: int) -> Column:
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Give every row its shard and slot.
 
-    Returns ``doc_id, size, text_crc32, row_number, shard, slot``. ``size`` is
+    Returns ``doc_id, size, text_crc32, row_number, shard, slot`` and the columns
+    ``keep``, which must not clash with these. ``size`` is
     the text's length in UTF-8 bytes plus 8 for the id. Rows are numbered by
     id, then checksum and size, so equal rows share nothing but are
     interchangeable; null ids come first and a null text has no bytes. With
@@ -54,24 +56,27 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str = "do
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"))
+                       F.crc32(text.cast("binary")).alias("text_crc32"), *keep)
     numbered = with_row_numbers(rows, [F.col("doc_id"), F.col("text_crc32"), F.col("size")], start=0)
     n = numbered.count()
     place = permuted(F.col("row_number"), n, seed)
     return (numbered.withColumn("place", place)
             .select("doc_id", "size", "text_crc32", "row_number",
                     F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
-                    ((F.col("place") - F.pmod("place", F.lit(shards))) / shards).cast("long").alias("slot")))
+                    ((F.col("place") - F.pmod("place", F.lit(shards))) / shards).cast("long").alias("slot"), *keep))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, id_col: str = "doc_id",
                  text_col: str = "text", files_per_shard: int = 1) -> None:
     """Write ``docs`` as one folder per shard, rows in slot order.
 
-    Ids must be unique. The columns ``shard`` and ``slot`` are added to the files.
+    The columns ``shard`` and ``slot`` are added to the files, in place of any
+    of these names. Rows with null or repeated ids are written like all others.
     """
-    places = assign_shards(docs, shards, seed, id_col, text_col).select(F.col("doc_id").alias(id_col), "shard", "slot")
-    clashing = [c for c in docs.columns if c.lower() in ("shard", "slot")]
-    (docs.drop(*clashing).join(places, id_col)
+    rows, number = numbered(docs.drop(*(c for c in docs.columns if c.lower() in ("shard", "slot"))), "sharding")
+    key = unused_name(rows, "shuffled_row")
+    places = assign_shards(rows.withColumnRenamed(number, key), shards, seed, id_col, text_col, keep=(key,)).select(
+        F.col(key).alias(number), "shard", "slot")
+    (rows.join(places, number).drop(number)
      .repartitionByRange(shards * files_per_shard, "shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
