@@ -187,3 +187,27 @@ SELECT customer_email, COUNT(*) AS orders, CAST(SUM(price) AS DECIMAL(38,4)) AS
        MIN(created_at) AS first_order_at, MAX(created_at) AS last_order_at
 FROM shop_orders GROUP BY customer_email
 """
+
+# orders and lines as the change log leaves them: the last change of each row holds
+STATISTICS_FROM_CHANGES_SQL = """
+WITH changed_orders AS (
+  SELECT order_id, arg_max(operation, change_id) AS operation,
+         arg_max(struct_pack(status := status), change_id).status AS status
+  FROM table_changes WHERE table_name = 'shop_orders' AND order_id IS NOT NULL GROUP BY order_id),
+changed_lines AS (
+  SELECT line_id, arg_max(operation, change_id) AS operation,
+         arg_max(struct_pack(order_id := order_id, product_id := product_id, quantity := quantity), change_id) AS line
+  FROM table_changes WHERE table_name = 'order_lines' AND line_id IS NOT NULL GROUP BY line_id),
+orders_now AS (
+  SELECT order_id, status FROM shop_orders ANTI JOIN changed_orders USING (order_id)
+  UNION ALL SELECT order_id, status FROM changed_orders WHERE operation <> 'delete'),
+lines_now AS (
+  SELECT order_id, product_id, quantity FROM order_lines ANTI JOIN changed_lines USING (line_id)
+  UNION ALL SELECT line.order_id, line.product_id, line.quantity FROM changed_lines WHERE operation <> 'delete')
+SELECT l.product_id,
+       CAST(SUM(CASE WHEN o.status = 'COMPLETE' THEN COALESCE(l.quantity, 0) ELSE 0 END) AS BIGINT) AS sold,
+       CAST(SUM(CASE WHEN o.status = 'COMPLETE' THEN 0 ELSE COALESCE(l.quantity, 0) END) AS BIGINT) AS waiting
+FROM lines_now l JOIN orders_now o ON o.order_id = l.order_id
+WHERE l.product_id IS NOT NULL
+GROUP BY l.product_id
+"""
