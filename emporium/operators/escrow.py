@@ -94,6 +94,14 @@ def _same_account(address: Column, buyer: Column) -> Column:
     return F.coalesce(F.lower(address) == buyer, F.lit(False))
 
 
+def unsettled(orders: DataFrame) -> DataFrame:
+    """The opening escrow of each order, with none of the three milestones reached."""
+    reached = {"pay_seq": "bigint", "paid_at": "timestamp_ntz", "pickup_seq": "bigint", "courier": "string",
+               "picked_at": "timestamp_ntz", "confirm_seq": "bigint", "confirmed_at": "timestamp_ntz"}
+    return opening_state(orders).select("order_id", "price", "buyer", "due",
+                                        *(F.lit(None).cast(kind).alias(name) for name, kind in reached.items()))
+
+
 def milestones(actions: DataFrame, orders: DataFrame) -> DataFrame:
     """Per order of ``orders``: its opening escrow plus the three milestones.
 
@@ -101,36 +109,43 @@ def milestones(actions: DataFrame, orders: DataFrame) -> DataFrame:
     picked_at, confirm_seq, confirmed_at. Redelivered copies of an action do
     not need removing here: they cannot move a minimum.
     """
-    opened = opening_state(orders).select("order_id", "price", "buyer", "due")
+    return advance(actions, unsettled(orders))
+
+
+def advance(actions: DataFrame, escrows: DataFrame) -> DataFrame:
+    """``escrows`` with the milestones that they reach by later ``actions``; those reached before stay."""
     usable = (actions.select("seq", "sent_at", "action", "address", "credential_state", "balance",
                              parse_order_id(F.col("order_id_raw")).alias("order_id"))
               .where(F.col("order_id").isNotNull())
-              .join(opened, "order_id"))
+              .join(escrows.withColumnRenamed("courier", "_courier"), "order_id"))
 
     pay_ok = ((F.col("action") == "pay") & (F.col("credential_state") == "OK")
               & F.coalesce(F.col("balance") >= F.col("price"), F.lit(False))
               & _same_account(F.col("address"), F.col("buyer")) & (F.col("due") != 0))
-    pays = (usable.where(pay_ok).groupBy("order_id")
-            .agg(F.min("seq").alias("pay_seq"), F.min_by("sent_at", "seq").alias("paid_at")))
+    pays = (usable.where(pay_ok & F.col("pay_seq").isNull()).groupBy("order_id")
+            .agg(F.min("seq").alias("new_pay_seq"), F.min_by("sent_at", "seq").alias("new_paid_at")))
 
     pickup_ok = (F.col("action") == "pick_up") & is_valid_address(F.col("address"))
-    paid_then = (F.col("due") == 0) | (F.col("seq") > F.col("pay_seq"))
-    pickups = (usable.where(pickup_ok).join(pays, "order_id", "left").where(paid_then)
+    paid_then = (F.col("due") == 0) | (F.col("seq") > F.coalesce("pay_seq", "new_pay_seq"))
+    pickups = (usable.where(pickup_ok & F.col("pickup_seq").isNull()).join(pays, "order_id", "left").where(paid_then)
                .groupBy("order_id")
-               .agg(F.min("seq").alias("pickup_seq"),
-                    F.min_by(normalize_address(F.col("address")), "seq").alias("courier"),
-                    F.min_by("sent_at", "seq").alias("picked_at")))
+               .agg(F.min("seq").alias("new_pickup_seq"),
+                    F.min_by(normalize_address(F.col("address")), "seq").alias("new_courier"),
+                    F.min_by("sent_at", "seq").alias("new_picked_at")))
 
     confirm_ok = ((F.col("action") == "confirm") & (F.col("credential_state") == "OK")
                   & _same_account(F.col("address"), F.col("buyer")))
-    confirms = (usable.where(confirm_ok).join(pickups, "order_id")
-                .where((F.col("seq") > F.col("pickup_seq")) & (F.col("courier") != ZERO_ADDRESS))
+    confirms = (usable.where(confirm_ok & F.col("confirm_seq").isNull()).join(pickups, "order_id", "left")
+                .where((F.col("seq") > F.coalesce("pickup_seq", "new_pickup_seq"))
+                       & (F.coalesce("_courier", "new_courier") != ZERO_ADDRESS))
                 .groupBy("order_id")
-                .agg(F.min("seq").alias("confirm_seq"), F.min_by("sent_at", "seq").alias("confirmed_at")))
+                .agg(F.min("seq").alias("new_confirm_seq"), F.min_by("sent_at", "seq").alias("new_confirmed_at")))
 
-    return (opened.join(pays, "order_id", "left")
+    return (escrows.join(pays, "order_id", "left")
             .join(pickups, "order_id", "left")
-            .join(confirms, "order_id", "left"))
+            .join(confirms, "order_id", "left")
+            .select("order_id", "price", "buyer", "due", *(F.coalesce(name, f"new_{name}").alias(name) for name in (
+                "pay_seq", "paid_at", "pickup_seq", "courier", "picked_at", "confirm_seq", "confirmed_at"))))
 
 
 def _status(after_pickup: Column, after_confirm: Column) -> Column:
@@ -166,8 +181,11 @@ def action_outcomes(actions: DataFrame, orders: DataFrame, only: str | None = No
     address, due.
     """
     reported = actions if only is None else actions.where(F.col("action") == only)
-    unique = dedupe_actions(reported)
-    stones = milestones(actions, orders)
+    return judge(dedupe_actions(reported), milestones(actions, orders))
+
+
+def judge(unique: DataFrame, stones: DataFrame) -> DataFrame:
+    """The columns of :func:`action_outcomes` for actions without copies, by the milestones of their orders."""
     parsed = parse_order_id(F.col("order_id_raw"))
     rows = (unique.withColumn("_key", F.coalesce(parsed, -1 - F.col("seq")))
             .join(stones.withColumn("_key", F.col("order_id")), "_key", "left")
