@@ -98,3 +98,11 @@ def test_misspelt_drafts(spark, small_dir):
     want = [(d.draft_id, d.name, p.product_id, p.name) for d in drafts if d.name is not None for p in products
             if one_apart(d.name.lower(), p.name.lower())]
     assert want and sorted(map(tuple, catalog.misspelt_product_names(spark, small_dir).collect())) == sorted(want)
+
+
+def test_only_numbers_of_names_move_with_their_entries(spark):
+    table = spark.createDataFrame([("tea",), ("mug",)], "name string")
+    entries = F.array(F.xxhash64("name"))
+    pairs = misspellings._pairs(table, entries, table, entries)
+    assert [kind for _, kind in pairs.dtypes] == ["bigint", "bigint"]
+    assert pairs.count() == 2
