@@ -12,8 +12,8 @@ changes nothing. Actions whose order id is unusable or names no order are
 rejected.
 
 Product totals for the live statistics are computed once per output folder;
-each micro-batch then only looks up the lines of the orders it closed, a scan
-that prunes best when ``order_lines`` is stored sorted by ``order_id``.
+each micro-batch then only looks up the lines between the first and the last order
+it closed, a scan that prunes best when ``order_lines`` is stored sorted by ``order_id``.
 
 Each micro-batch writes, under its epoch: the verdict of every applied
 action, the latest state of every touched order, the product units moved to
@@ -80,7 +80,10 @@ class EscrowSink:
         write_epoch(settled.where("seq = pickup_seq").select("order_id"), self.output_dir, "picked", epoch_id)
         if self.lines is not None:
             closed = settled.where("seq = confirm_seq").select("order_id")
-            units = (self.lines.join(closed, "order_id").groupBy("product_id")
+            # neighbouring lines are stored together, so most files are passed over
+            low, high = closed.agg(F.min("order_id"), F.max("order_id")).first()
+            lines = self.lines.where(F.col("order_id").between(F.lit(low), F.lit(high)))
+            units = (lines.join(closed, "order_id").groupBy("product_id")
                      .agg(F.sum("quantity").cast("bigint").alias("units")))
             write_epoch(units, self.output_dir, "sold_units", epoch_id)
             if self.products is not None:

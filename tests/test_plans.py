@@ -62,3 +62,13 @@ def test_one_customers_history_reads_lines_of_their_orders_only(spark, small_dir
 def test_services_find_their_results_by_key(spark, small_dir):
     assert ordering.delivery_queue_by_key(spark, small_dir)["orders"].columns == ["id", "email"]
     assert statistics.product_statistics_by_key(spark, small_dir)["statistics"].columns == ["name", "sold", "waiting"]
+
+
+def test_stream_actions_are_laid_out_by_order_once(spark, small_dir):
+    from pyspark.sql import functions as F
+    from emporium.operators.escrow import settle, unsettled
+    from emporium.sources.tables import read_tables
+    actions, orders = read_tables(spark, small_dir, "order_actions", "shop_orders")
+    escrows = unsettled(orders).withColumn("last_seq", F.lit(None).cast("bigint"))
+    text = plan_text(settle(actions.withColumn("_key", F.col("order_id_raw").try_cast("bigint")), escrows))
+    assert text.count("Exchange hashpartitioning") <= 2
