@@ -61,9 +61,9 @@ def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested category per product, learned from linked products' names."""
+    """A suggested category per product, learned from the names of products that drafts link to categories."""
     return suggestion.suggest_categories(read_table(spark, data_dir, "products"),
-                                         read_table(spark, data_dir, "product_categories"))
+                                         read_table(spark, data_dir, "catalog_drafts")).select("product_id", "category")
 
 
 def orders_snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | None = None,

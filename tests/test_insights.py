@@ -120,3 +120,26 @@ def test_suggestions_learn_name_signal_on_held_out_products(spark):
     guesses = {r.product_id: r.category for r in suggest_categories(pdf, training, held).collect()}
     truth = {p: c.lower() for p, c in links if p % 4 == 0}
     assert sum(guesses.get(p) == c for p, c in truth.items()) >= 0.9 * len(truth)
+
+
+def test_suggestions_hit_without_a_products_own_links(spark, mid_dir):
+    from pyspark.sql import functions as F
+    from emporium.operators.suggestion import category_keys, suggest_categories
+    from emporium.sources.tables import read_tables
+    products, drafts = read_tables(spark, mid_dir, "products", "catalog_drafts")
+    truth = category_keys(drafts).join(products.select("product_id"), "product_id", "left_semi").persist()
+    rows = plans.category_suggestion(spark, mid_dir).persist()
+    assert rows.count() == products.count() and rows.where("category IS NULL").count() == 0
+    top = truth.groupBy("category").count().agg(F.max("count")).first()[0]
+    assert rows.join(truth, ["product_id", "category"]).count() >= 4 * top
+    chosen = truth.first().product_id
+    again = suggest_categories(products, drafts.where(F.col("product_id") != chosen))
+    assert again.where(F.col("product_id") == chosen).first().category == rows.where(F.col("product_id") == chosen).first().category
+
+
+def test_the_only_linked_product_gets_no_suggestion(spark):
+    from emporium.operators.suggestion import suggest_categories
+    products = spark.createDataFrame([(1, "red kettle"), (2, "blue kettle"), (3, None)], "product_id long, name string")
+    links = spark.createDataFrame([(1, "Kitchen")], "product_id long, category string")
+    got = {r.product_id: r.category for r in suggest_categories(products, links).collect()}
+    assert got == {1: None, 2: "kitchen", 3: "kitchen"}
