@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from emporium.functions.text import text_key
 
 MAX_TEXT = 256
+PARTS = 128
 KEYED_TABLES = ["products", "users", "roles", "shop_orders", "order_lines"]
 # (table, column, referenced table, referenced column)
 REFERENCES = [("product_categories", "product_id", "products", "product_id"),
@@ -33,6 +34,15 @@ def _report(df: DataFrame, table: str, rule: str) -> DataFrame:
                      F.col(key).cast("string").alias("row_key"))
 
 
+def _dealt(df: DataFrame, column: str) -> DataFrame:
+    """Rows dealt by ``column`` into a fixed number of parts.
+
+    Ids pack to a fraction of the memory that they take when counted or sorted, so parts
+    that are merged by their packed size would be far too large for one task.
+    """
+    return df.repartition(PARTS, column)
+
+
 def refused_values(table: str, df: DataFrame) -> DataFrame:
     """Rows with a null in any column or with text over the limit, found in one scan."""
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
@@ -45,7 +55,7 @@ def refused_values(table: str, df: DataFrame) -> DataFrame:
 
 def duplicate_keys(table: str, df: DataFrame) -> DataFrame:
     key = df.columns[0]
-    dupes = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).select(key)
+    dupes = _dealt(df.select(key).where(F.col(key).isNotNull()), key).groupBy(key).count().where(F.col("count") > 1).select(key)
     return _report(dupes, table, "duplicate_key")
 
 
@@ -59,7 +69,8 @@ def duplicate_names(table: str, df: DataFrame, column: str) -> DataFrame:
 def orphans(table: str, df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     key = df.columns[0]
     parents = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-    missing = df.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    children = df.select(*dict.fromkeys((key, column))).where(F.col(column).isNotNull())
+    missing = _dealt(children, column).join(_dealt(parents, column), column, "left_anti")
     return _report(missing.select(key), table, "orphan")
 
 

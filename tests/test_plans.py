@@ -72,3 +72,12 @@ def test_stream_actions_are_laid_out_by_order_once(spark, small_dir):
     escrows = unsettled(orders).withColumn("last_seq", F.lit(None).cast("bigint"))
     text = plan_text(settle(actions.withColumn("_key", F.col("order_id_raw").try_cast("bigint")), escrows))
     assert text.count("Exchange hashpartitioning") <= 2
+
+
+def test_constraint_checks_deal_keys_into_small_parts(spark):
+    from emporium.operators import quality
+    lines = spark.range(10).selectExpr("id AS line_id", "id AS order_id")
+    orders = spark.range(5).selectExpr("id AS order_id")
+    for report in (quality.duplicate_keys("order_lines", lines),
+                   quality.orphans("order_lines", lines, "order_id", orders, "order_id")):
+        assert f", {quality.PARTS}), REPARTITION_BY_NUM" in plan_text(report)
