@@ -17,7 +17,7 @@ from functools import reduce
 from itertools import groupby
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.money import parse_price
@@ -80,11 +80,15 @@ def stored_name_keys(products: DataFrame) -> DataFrame:
     return products.select(text_key("name").alias("name_key")).distinct().withColumn("stored", F.lit(True))
 
 
+def name_taken(name: Column) -> Column:
+    return F.concat(F.lit("Product "), name, F.lit(" already exists."))
+
+
 def line_error(n_fields: Column, price: Column, name: Column, clash: Column, line_no: Column) -> Column:
     """The first failing check of a catalog line, else null."""
     return (F.when(n_fields < 3, F.format_string("Incorrect number of values on line %d.", line_no))
             .when(price.isNull(), F.format_string("Incorrect price on line %d.", line_no))
-            .when(clash, F.concat(F.lit("Product "), name, F.lit(" already exists."))))
+            .when(clash, name_taken(name)))
 
 
 def validate_lines(parsed: DataFrame, products: DataFrame) -> DataFrame:
@@ -105,6 +109,20 @@ def first_error_per_file(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- import
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` kept and computed now, so that joins with it are planned by its real size."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
+def shared_names(lines: DataFrame) -> DataFrame:
+    """The name keys that lines of more than one file have."""
+    return (lines.where(F.col("name_key").isNotNull()).groupBy("name_key")
+            .agg(F.min("file").alias("_first"), F.max("file").alias("_last"))
+            .where(F.col("_first") < F.col("_last")).select("name_key"))
+
+
 def _settle_in_order(rows: list[tuple[str, str]]) -> list[str]:
     """The accepted files of a few ``(file, name_key)`` rows, one file after the other."""
     taken: set[str] = set()
@@ -172,32 +190,34 @@ def import_catalog(lines: DataFrame, products: DataFrame, links: DataFrame,
     """
     parsed = parse_catalog_lines(lines)
     checked = validate_lines(parsed, products).persist(StorageLevel.MEMORY_AND_DISK)
-    own = first_error_per_file(checked)
-    clean_files = own.where(F.col("error").isNull()).select("file")
-    membership = (checked.join(clean_files, "file")
-                  .select("name_key", "file").distinct())
-    accepted = settle_contested_files(membership).where(F.col("accepted")).select("file")
+    clean_files = first_error_per_file(checked).where(F.col("error").isNull()).select("file")
+
+    # files can only clash over names that several of them use, so only those lines are settled
+    shared = _materialized(shared_names(checked))
+    contested = _materialized(checked.join(shared, "name_key").select("file", "line_no", "name", "name_key", "error"))
+    membership = contested.join(clean_files, "file", "left_semi").select("name_key", "file").distinct()
+    rejected = settle_contested_files(membership).where(~F.col("accepted")).select("file")
+    accepted = _materialized(clean_files.join(rejected, "file", "left_anti"))
 
     # earliest accepted file per name key: names it adds block later files
-    owners = (membership.join(accepted, "file").groupBy("name_key")
+    owners = (contested.join(accepted, "file").groupBy("name_key")
               .agg(F.min("file").alias("owner_file")))
-    with_owner = _join_on_name_key(checked, owners, "left")
-    clash = F.col("stored") | F.coalesce(F.col("owner_file") < F.col("file"), F.lit(False))
-    final_lines = with_owner.withColumn(
-        "error", line_error(F.col("n_fields"), F.col("price"), F.col("name"), clash, F.col("line_no")))
-    final_lines = final_lines.persist(StorageLevel.MEMORY_AND_DISK)
-    errors = first_error_per_file(final_lines)
-    accepted_lines = final_lines.join(accepted, "file")
+    clashes = (contested.where(F.col("error").isNull()).join(owners, "name_key")
+               .where(F.col("owner_file") < F.col("file"))
+               .select("file", "line_no", name_taken(F.col("name")).alias("error")))
+    errors = first_error_per_file(checked.select("file", "line_no", "error").unionByName(clashes))
+    accepted_lines = checked.join(accepted, "file")
     counts = accepted_lines.groupBy("file").agg(F.count_distinct("name_key").alias("new_products"))
     verdicts = (errors.join(counts, "file", "left")
                 .select("file", "error",
                         F.when(F.col("error").isNull(), F.coalesce(F.col("new_products"), F.lit(0)))
-                        .otherwise(F.lit(0)).cast("bigint").alias("new_products")))
+                        .otherwise(F.lit(0)).cast("bigint").alias("new_products"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     # first row per name within each accepted file becomes a product
-    firsts = (accepted_lines.groupBy("file", "name_key")
-              .agg(F.min("line_no").alias("line_no")))
-    rows = accepted_lines.join(firsts, ["file", "name_key", "line_no"])
+    first_line = F.min("line_no").over(Window.partitionBy("file", "name_key"))
+    rows = (accepted_lines.select("file", "line_no", "name_key", "name", "price", "categories_raw", first_line.alias("_first"))
+            .where(F.col("line_no") == F.col("_first")))
     if start_id is None:
         current = products.agg(F.max("product_id")).first()[0]
         start_id = (current or 0) + 1
@@ -214,7 +234,7 @@ def import_catalog(lines: DataFrame, products: DataFrame, links: DataFrame,
              .agg(F.min_by("category", F.struct("file", "line_no", "pos")).alias("category")))
     quarantine = verdicts.where(F.col("error").isNotNull()).select("file", "error")
     return CatalogImport(verdicts, new_products, new_links, fresh.select("category"), quarantine,
-                         [checked, final_lines])
+                         [checked, shared, contested, accepted, verdicts])
 
 
 def quarantine_report(quarantine: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:

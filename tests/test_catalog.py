@@ -1,6 +1,7 @@
 """Catalog jobs against Python's csv module and a file-by-file import loop."""
 
 import csv
+import datetime
 import decimal
 import os
 import re
@@ -8,8 +9,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from emporium.operators import catalog as ops
 from emporium.operators.catalog import settle_contested_files
 from emporium.plans import catalog as plans
+from emporium.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows
 
 _NUMBER = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
@@ -194,3 +197,24 @@ def test_import_writes_links_per_token_and_first_spelled_categories(spark, folde
     assert got_links == sorted(want_links)
     categories = spark.read.parquet(latest_snapshot(spark, str(tmp_path), "categories_added"))
     assert sorted(r.category for r in categories.collect()) == sorted(fresh.values())
+
+
+def test_only_names_that_several_files_use_are_settled(spark, monkeypatch):
+    day = datetime.datetime(2026, 3, 1)
+    lines = spark.createDataFrame([
+        ("a.csv", 0, "x,One,1", day), ("a.csv", 1, "x,Two,1", day), ("b.csv", 0, "x,Three,1", day), ("b.csv", 1, "x,TWO,1", day),
+        ("c.csv", 0, "x,Three,1", day), ("c.csv", 1, "y,three,2", day), ("d.csv", 0, "x,two,1", day), ("d.csv", 1, "x,Five,free", day),
+        ("e.csv", 0, "x,Six,1", day)], SCHEMAS["catalog_lines"])
+    settled = []
+
+    def recorded(membership, *args):
+        settled.extend(map(tuple, membership.collect()))
+        return settle_contested_files(membership, *args)
+
+    monkeypatch.setattr(ops, "settle_contested_files", recorded)
+    result = ops.import_catalog(lines, spark.createDataFrame([], SCHEMAS["products"]), spark.createDataFrame([], SCHEMAS["product_categories"]))
+    assert sorted(map(tuple, result.verdicts.collect())) == [
+        ("a.csv", None, 2), ("b.csv", "Product TWO already exists.", 0), ("c.csv", None, 1),
+        ("d.csv", "Product two already exists.", 0), ("e.csv", None, 1)]
+    assert sorted((r.product_id, r.name) for r in result.new_products.collect()) == [(1, "One"), (2, "Two"), (3, "Three"), (4, "Six")]
+    assert sorted(settled) == [("three", "b.csv"), ("three", "c.csv"), ("two", "a.csv"), ("two", "b.csv")]
