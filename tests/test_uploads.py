@@ -39,3 +39,19 @@ def test_revert_reason_strips_only_the_leading_prefix(spark):
     df = spark.createDataFrame(rows, "m string")
     got = [r.r for r in df.select(revert_reason(F.col("m")).alias("r")).collect()]
     assert got == ["Transfer not complete.", "Transfer not complete.", "x " + REVERT_PREFIX + "y", None]
+
+
+def test_the_files_of_a_micro_batch_are_looked_up_in_few_tasks(spark, tmp_path):
+    from emporium.streaming.intake import start_foreach_batch, upload_folder_stream
+    (tmp_path / "uploads").mkdir()
+    for n in range(60):
+        (tmp_path / "uploads" / f"{n:02d}.csv").write_text(f"Tea,Name {n},1\n")
+    seen = []
+    query = start_foreach_batch(upload_folder_stream(spark, str(tmp_path / "uploads")),
+                                lambda batch, epoch: seen.append(batch.count()), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert seen == [60]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
